@@ -21,15 +21,17 @@ from sorlens.session import new_run_dir
 CURRENT_POINTER = "_CURRENT"
 
 
-def write_result_csv(df: DataFrame, path: str) -> str:
-    """Write a small aggregated result as one headed CSV file under ``path``.
+def write_result_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write a result as headed CSV under ``path``.
 
-    Only for results whose size does not grow with the data (reports and
-    manifests keyed by platform, month or file).
+    ``single_file`` gathers the rows into one file; use it only for results
+    whose size does not grow with the data (reports keyed by platform or
+    month). Results that grow with the data, such as per-file manifests, are
+    written as several headed part files, in order when ``df`` is sorted.
     """
+    out = df.coalesce(1) if single_file else df
     (
-        df.coalesce(1)
-        .write.mode("errorifexists")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")

@@ -1,12 +1,10 @@
-"""Shared fixtures: one local Spark session, the data folders and a DuckDB runner."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from sorlens.session import build_session
@@ -41,62 +39,3 @@ def tiny_root() -> str:
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     return os.path.join(data_dir(), "odd")
-
-
-def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with every table of ``root`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(root):
-        if name.endswith(".parquet"):
-            view = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(root, name)}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "isoformat"):
-        return ("t", v.isoformat())
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(_norm(v))) for v in row)
-
-
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            fa, fb = float(a), float(b)
-        except (TypeError, ValueError):
-            return False
-        return math.isclose(fa, fb, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(fa) and math.isnan(fb))
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return a.isoformat()[:19] == b.isoformat()[:19]
-    return a == b
-
-
-def assert_same_rows(spark_df, root: str, sql: str) -> int:
-    """The DataFrame and the SQL give the same multiset of rows (floats to 1e-9)."""
-    got_cols = spark_df.columns
-    got = [tuple(r) for r in spark_df.collect()]
-    cols, want = duck_rows(root, sql)
-    assert got_cols == cols, f"columns differ: {got_cols} vs {cols}"
-    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
-    got_sorted = sorted(got, key=_key)
-    want_sorted = sorted(want, key=_key)
-    for g, w in zip(got_sorted, want_sorted):
-        assert all(_close(a, b) for a, b in zip(g, w)), f"rows differ: {g} vs {w}"
-    return len(got)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from sqlcompare import assert_same_rows
 from sorlens.plans import analysis as A
 
 CASES = [
