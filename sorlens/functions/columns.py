@@ -88,7 +88,7 @@ def parse_day_text(c: ColumnOrName) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(DAY_TEXT_PATTERN),
-        F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
     )
 
 
