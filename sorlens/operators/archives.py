@@ -66,13 +66,12 @@ def member_manifest(members: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def audit_status(
-    typed: DataFrame,
+def status_column(
     code: str = defaults.TERRITORY,
     start: dt.date = defaults.WINDOW_START,
     end: dt.date = defaults.WINDOW_END,
-) -> DataFrame:
-    """In-scope typed rows with ``status``: ``null``, ``equal`` or ``different``.
+) -> Column:
+    """Audit status of a typed row: ``null``, ``equal`` or ``different``; null when out of scope.
 
     In scope: the scope text contains ``code`` and the application date is
     valid and within ``start..end``.
@@ -83,7 +82,17 @@ def audit_status(
         .when(F.col("content_date") == F.col("application_date"), F.lit("equal"))
         .otherwise(F.lit("different"))
     )
-    return typed.where(in_scope).withColumn("status", status)
+    return F.when(in_scope, status)
+
+
+def audit_status(
+    typed: DataFrame,
+    code: str = defaults.TERRITORY,
+    start: dt.date = defaults.WINDOW_START,
+    end: dt.date = defaults.WINDOW_END,
+) -> DataFrame:
+    """In-scope typed rows with their ``status``."""
+    return typed.withColumn("status", status_column(code, start, end)).where(F.col("status").isNotNull())
 
 
 def _status_counts(scoped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +105,8 @@ def _status_counts(scoped: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Status counts (nulls as 0) with their shares of ``total``; shares are 0.0 when it is 0."""
     zero = F.lit(0).cast("bigint")
     cols = {c: F.coalesce(F.col(c), zero).alias(c) for c in ("total", "null", "equal", "different")}
     base = counts.select(*keys, *cols.values())
@@ -121,7 +131,7 @@ def content_date_audit(typed: DataFrame, platforms: DataFrame | None = None) ->
     counts = _status_counts(audit_status(typed), ["platform"])
     if platforms is not None:
         counts = platforms.select("platform").distinct().join(counts, "platform", "left")
-    return _with_shares(counts, ["platform"])
+    return with_shares(counts, ["platform"])
 
 
 def content_date_audit_by_archive(typed: DataFrame, archives: DataFrame) -> DataFrame:
@@ -129,7 +139,7 @@ def content_date_audit_by_archive(typed: DataFrame, archives: DataFrame) -> Data
     counts = _status_counts(audit_status(typed), ["archive_path"])
     listed = archives.select("archive_path").distinct()
     joined = listed.join(counts, "archive_path", "left").withColumn("platform", platform_of())
-    return _with_shares(joined, ["archive_path", "platform"])
+    return with_shares(joined, ["archive_path", "platform"])
 
 
 def sample_archives(archives: DataFrame, seed: int = defaults.SAMPLE_SEED) -> DataFrame:
@@ -159,4 +169,4 @@ def content_date_audit_sampled(typed: DataFrame, chosen: DataFrame) -> DataFrame
     counts = _status_counts(audit_status(rows), ["platform"])
     sizes = chosen.select("platform", "archives_total", "archives_sampled").distinct()
     joined = sizes.join(counts, "platform", "left")
-    return _with_shares(joined, ["archives_total", "archives_sampled", "platform"])
+    return with_shares(joined, ["archives_total", "archives_sampled", "platform"])

@@ -92,8 +92,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file through Spark's file system."""
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    """Read a small text file through Spark's file system (hidden names included)."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _hadoop_fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return "\n".join(lines)
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
