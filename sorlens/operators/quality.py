@@ -8,20 +8,24 @@ the shuffle - and then reshaped into one row per column with ``inline``.
 Exact distinct counts need the distinct values themselves: the profiled
 columns are unpivoted to (group, column, value) rows, reduced to distinct
 values (combined map-side, so a hot value costs one row per task) and counted.
-Values longer than ``DIGEST_MIN_LENGTH`` characters travel as their SHA-256
-digest instead of the text, which keeps the shuffle small for free-text
-columns; two different texts sharing a digest is not a practical concern.
+Values longer than ``DIGEST_MIN_LENGTH`` characters travel as a 128-bit hash
+(two seeded 64-bit xxHash values) instead of the text, which keeps the shuffle
+small for free-text columns and costs far less than a cryptographic digest;
+two different texts sharing 128 bits is not a practical concern even at
+billions of distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sorlens.functions import canonical_platform, percent_of
+from sorlens.operators.lookup import bounded_broadcast
+from sorlens.session import materialize
 
 # Texts longer than this are compared by digest when counting distinct values.
 DIGEST_MIN_LENGTH = 64
@@ -29,6 +33,9 @@ DIGEST_MIN_LENGTH = 64
 # Relative standard deviation of estimated distinct counts.
 APPROX_RSD = 0.02
 
+# Prefix that seeds the second 64-bit hash differently from the first.
+SECOND_HASH_SEED = "sorlens-second-hash"
+
 
 def with_platform(df: DataFrame) -> DataFrame:
     """``df`` with an added ``_platform`` column: the canonical platform name."""
@@ -45,17 +52,60 @@ def _cells(items: Sequence[tuple[str, dict[str, Column]]]) -> Column:
     )
 
 
-def _distinct_key(df: DataFrame, name: str) -> Column:
-    """A value that identifies a column value exactly, for distinct counting."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.StringType):
-        return F.when(F.length(c) > DIGEST_MIN_LENGTH, F.concat(F.lit("#"), F.sha2(c, 256))).otherwise(
-            F.concat(F.lit("="), c)
-        )
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
-        return F.sha2(F.to_json(F.struct(c)).cast("binary"), 256)
-    return c.cast("string")
+def _hash_pair(*values: Column) -> Column:
+    """A 128-bit identity of ``values`` in order: two differently seeded xxHash64 values.
+
+    Spark's hash skips null inputs, so callers include a null mask among the
+    values when nulls may occur in different positions.
+    """
+    return F.struct(
+        F.xxhash64(*values).alias("h1"),
+        F.xxhash64(F.lit(SECOND_HASH_SEED), *values).alias("h2"),
+    )
+
+
+def _hashable(df: DataFrame, name: str) -> Column:
+    """A column as Spark can hash it: maps as JSON, everything else as stored."""
+    return F.to_json(F.col(name)) if isinstance(df.schema[name].dataType, T.MapType) else F.col(name)
+
+
+def _identity(df: DataFrame, name: str) -> tuple[Column, Column]:
+    """The 128-bit identity ``(h1, h2)`` of a column value; both null for a null value."""
+    pair = _hash_pair(_hashable(df, name))
+    present = F.col(name).isNotNull()
+    return F.when(present, pair["h1"]), F.when(present, pair["h2"])
+
+
+def _unpivot_identities(df: DataFrame, columns: Sequence[str], keys: Sequence[str], extra: dict[str, Callable[[str], Column]] | None = None) -> DataFrame:
+    """One row per (row, column): ``keys``, the column name and the value's identity ``h1, h2``.
+
+    Null is one value of its own. ``extra`` adds named per-value fields, each
+    built from the column name. The identities are computed as flat columns
+    and unpivoted with ``stack``, which keeps the rows flat (struct-typed
+    unpivoting and grouping cost about twice as much).
+    """
+    extra = extra or {}
+    wide, stacked = [], []
+    for i, c in enumerate(columns):
+        h1, h2 = _identity(df, c)
+        parts = [h1.alias(f"_h1_{i}"), h2.alias(f"_h2_{i}")] + [f(c).alias(f"_{k}_{i}") for k, f in extra.items()]
+        wide += parts
+        stacked += [F.lit(c), F.col(f"_h1_{i}"), F.col(f"_h2_{i}")] + [F.col(f"_{k}_{i}") for k in extra]
+    out_names = ["column", "h1", "h2", *extra]
+    return df.select(*keys, *wide).select(*keys, F.stack(F.lit(len(columns)), *stacked).alias(*out_names))
+
+
+def _distinct_stats(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and column: exact distinct values and the smallest identity.
+
+    All aggregation buffers are fixed-width, so both levels run as hash
+    aggregations with map-side combining; a hot value costs one row per task.
+    When ``distinct_count`` is 1, ``(_h1, _h2)`` is that value's identity.
+    """
+    values = _unpivot_identities(df, columns, keys).distinct()
+    return values.groupBy(*keys, "column").agg(
+        F.count(F.lit(1)).alias("distinct_count"), F.min("h1").alias("_h1"), F.min("h2").alias("_h2")
+    )
 
 
 def exact_distinct_counts(df: DataFrame, columns: Sequence[str], group: str | None = "_platform") -> DataFrame:
@@ -64,10 +114,7 @@ def exact_distinct_counts(df: DataFrame, columns: Sequence[str], group: str | No
     Returns ``group`` (if given), ``column`` and ``distinct_count``.
     """
     keys = [group] if group else []
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), _distinct_key(df, c).alias("value")) for c in columns])
-    long = df.select(*keys, F.inline(cells))
-    values = long.groupBy(*keys, "column", "value").agg(F.lit(1).alias("_one"))
-    return values.groupBy(*keys, "column").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return _distinct_stats(df, columns, keys).select(*keys, "column", "distinct_count")
 
 
 def null_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -120,32 +167,35 @@ def _display(df: DataFrame, name: str, c: Column) -> Column:
 def constant_columns(df: DataFrame) -> DataFrame:
     """Per platform and column: exact distinct count, whether it is 1, and that value.
 
-    The single value comes from the wide aggregate: a column without nulls
-    whose minimum equals its maximum holds that one value.
+    Two passes. The first counts distinct values by their 128-bit identity and
+    keeps, per platform and column, the identity of the one value when there
+    is only one; that small table (platforms by columns) is written out. The
+    second reads only the columns that are constant somewhere and recovers
+    their text by a broadcast semi-join on the identity, grouping on the text
+    so that each task sends one row per constant column. No text is ever held
+    in an aggregation buffer, so nothing sorts the raw rows.
     """
     cols = list(df.columns)
     rows = with_platform(df)
-    comparable = [c for c in cols if not isinstance(df.schema[c].dataType, (T.MapType,))]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        if c in comparable:
-            aggs.append(F.min(c).alias(f"_lo{i}"))
-            aggs.append(F.max(c).alias(f"_hi{i}"))
-    wide = rows.groupBy("_platform").agg(*aggs)
-    items = []
-    for i, c in enumerate(cols):
-        if c in comparable:
-            one_value = (F.col(f"_n{i}") == 0) & (F.col(f"_lo{i}") == F.col(f"_hi{i}"))
-            value = F.when(one_value, _display(df, c, F.col(f"_lo{i}")))
-        else:
-            value = F.lit(None).cast("string")
-        items.append((c, {"constant_value": value}))
-    flags = wide.select(F.col("_platform").alias("platform_name"), F.inline(_cells(items)))
-    counts = exact_distinct_counts(rows, cols).withColumnRenamed("_platform", "platform_name")
-    joined = flags.join(counts, ["platform_name", "column"], "inner")
-    return joined.select(
-        "platform_name",
+    stats = materialize(_distinct_stats(rows, cols, ["_platform"]), "distinct_stats")
+    singles = stats.where((F.col("distinct_count") == 1) & F.col("_h1").isNotNull()).select(
+        "_platform", "column", F.col("_h1").alias("h1"), F.col("_h2").alias("h2")
+    )
+    constant_somewhere = {r["column"] for r in singles.select("column").distinct().collect()}
+    constant = [c for c in cols if c in constant_somewhere]
+    if constant:
+        shown = {"constant_value": lambda c: _display(df, c, F.col(c))}
+        values = (
+            _unpivot_identities(rows, constant, ["_platform"], shown)
+            .join(bounded_broadcast(singles), ["_platform", "column", "h1", "h2"], "left_semi")
+            .select("_platform", "column", "constant_value")
+            .distinct()
+        )
+    else:
+        values = rows.sparkSession.createDataFrame([], "_platform string, column string, constant_value string")
+    out = stats.join(values, ["_platform", "column"], "left")
+    return out.select(
+        F.col("_platform").alias("platform_name"),
         "column",
         "distinct_count",
         (F.col("distinct_count") == 1).alias("is_constant"),
@@ -211,24 +261,18 @@ def key_uniqueness(df: DataFrame, key: str = "uuid", rsd: float = 0.01) -> DataF
     )
 
 
-def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A 32-byte digest identifying a whole row over ``columns``; null equals null.
+def _null_mask(columns: Sequence[str]) -> Column:
+    """One character per column, ``1`` where the value is null."""
+    return F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
 
-    Each value is written with its length, so different rows never give the
-    same input text.
-    """
-    parts = []
-    for c in columns:
-        text = _display_exact(df, c)
-        parts.append(F.when(text.isNull(), F.lit("N")).otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text)))
-    return F.unhex(F.sha2(F.concat_ws("|", *parts), 256))
 
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 128-bit identity of a whole row over ``columns``; null equals null.
 
-def _display_exact(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(F.col(name))
-    return F.col(name).cast("string")
+    Values are hashed in column order with their types, and a null mask keeps
+    rows with nulls in different positions apart.
+    """
+    return _hash_pair(_null_mask(columns), *[_hashable(df, c) for c in columns])
 
 
 def duplicate_audit(df: DataFrame, key: str = "uuid", source_column: str = "dump_file") -> DataFrame:
@@ -236,24 +280,30 @@ def duplicate_audit(df: DataFrame, key: str = "uuid", source_column: str = "dump
 
     ``duplicate_rows`` compares all columns; ``duplicate_content`` all but the
     source file, so copies re-published in another file count. Nothing is
-    removed. One scan: each row yields its key, its row digest and its content
-    digest as three identities; identities are counted (combined map-side)
-    and the repeats summed per platform and kind.
+    removed. One scan: each row yields its key, its content digest, and its
+    whole-row digest (derived from the content digest and the source file) as
+    three identities; identities are counted (combined map-side) and the
+    repeats summed per platform and kind.
     """
-    cols = list(df.columns)
-    content_cols = [c for c in cols if c != source_column]
+    content_cols = [c for c in df.columns if c != source_column]
+    content = with_platform(df).select(
+        "_platform", F.col(key).cast("string").alias("_key"), F.col(source_column).alias("_source"),
+        row_digest(df, content_cols).alias("_content"),
+    )
+    no_hash = F.lit(None).cast("long")
+    whole_row = _hash_pair(F.col("_source").isNull(), F.col("_content.h1"), F.col("_content.h2"), F.col("_source"))
     identities = F.array(
-        F.struct(F.lit("key").alias("kind"), F.col(key).cast("binary").alias("id")),
-        F.struct(F.lit("row").alias("kind"), row_digest(df, cols).alias("id")),
-        F.struct(F.lit("content").alias("kind"), row_digest(df, content_cols).alias("id")),
+        F.struct(F.lit("key").alias("kind"), F.struct(F.col("_key").alias("text"), no_hash.alias("h1"), no_hash.alias("h2")).alias("id")),
+        F.struct(F.lit("row").alias("kind"), F.struct(F.lit(None).cast("string").alias("text"), whole_row["h1"], whole_row["h2"]).alias("id")),
+        F.struct(F.lit("content").alias("kind"), F.struct(F.lit(None).cast("string").alias("text"), F.col("_content.h1"), F.col("_content.h2")).alias("id")),
     )
-    long = with_platform(df).select("_platform", F.inline(identities))
+    long = content.select("_platform", F.inline(identities))
     per_id = long.groupBy("_platform", "kind", "id").agg(F.count(F.lit(1)).alias("_n"))
     is_key = F.col("kind") == F.lit("key")
     per_platform = per_id.groupBy("_platform").agg(
         F.sum(F.when(F.col("kind") == F.lit("row"), F.col("_n"))).alias("total_rows"),
-        F.count_if(is_key & F.col("id").isNotNull()).alias("distinct_uuids"),
-        F.sum(F.when(is_key & F.col("id").isNotNull(), F.col("_n") - 1)).alias("_dup_keys"),
+        F.count_if(is_key & F.col("id.text").isNotNull()).alias("distinct_uuids"),
+        F.sum(F.when(is_key & F.col("id.text").isNotNull(), F.col("_n") - 1)).alias("_dup_keys"),
         F.sum(F.when(F.col("kind") == F.lit("row"), F.col("_n") - 1)).alias("_dup_rows"),
         F.sum(F.when(F.col("kind") == F.lit("content"), F.col("_n") - 1)).alias("_dup_content"),
     )

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless dates read in UTC, adaptive execution
 # to coalesce small shuffles and split skewed ones at run time.
@@ -89,3 +89,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     The folder is not created here; Spark writers create it on first write.
     """
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written under the shared work folder and read back.
+
+    Used for small intermediate results that a job reads more than once: the
+    upstream work runs once, and a lost executor never forces it to run again.
+    Unlike ``Dataset.checkpoint``, writing a table does not compute ``df`` twice.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcompare import assert_same_rows, duck_rows
 from sorlens.operators import quality as Q
@@ -79,3 +80,42 @@ def test_trailing_period_keeps_inner_whitespace(spark):
     )
     got = sorted(tuple(r) for r in Q.trailing_period_variants(df).collect())
     assert got == [("", 2, 2), ("Line\n", 2, 2), ("Own review", 2, 3)]
+
+
+def test_constant_columns_long_text_null_and_mixed(spark):
+    # Invented rows for the test: one platform under two spellings.
+    boilerplate = "Removed after review under the platform's terms of service. " * 3
+    df = spark.createDataFrame(
+        [
+            ("Vidora", boilerplate, None, "a", None),
+            ("Vidora", boilerplate, None, None, None),
+            ("Natter", "short", None, "a", "2025-02-01 10:00:00"),
+            ("Natter (formerly Blurt)", "short", None, "a", "2025-02-01 10:00:00"),
+        ],
+        "platform_name string, facts string, empty string, mixed string, ts string",
+    ).withColumn("ts", F.to_timestamp_ntz("ts"))
+    got = {(r.platform_name, r.column): (r.distinct_count, r.is_constant, r.constant_value) for r in Q.constant_columns(df).collect()}
+    assert len(got) == 10
+    assert got[("Vidora", "facts")] == (1, True, boilerplate)
+    assert got[("Vidora", "empty")] == (1, True, None)
+    assert got[("Vidora", "mixed")] == (2, False, None)
+    assert got[("Natter", "platform_name")] == (2, False, None)
+    assert got[("Natter", "facts")] == (1, True, "short")
+    assert got[("Natter", "ts")] == (1, True, "2025-02-01 10:00:00")
+    assert got[("Vidora", "ts")] == (1, True, None)
+
+
+def test_duplicate_audit_keeps_null_positions_apart(spark):
+    # Invented rows for the test.
+    df = spark.createDataFrame(
+        [
+            ("u1", "Vidora", None, "x", "f1"),
+            ("u2", "Vidora", "x", None, "f1"),
+            ("u1", "Vidora", None, "x", "f1"),
+            ("u1", "Vidora", None, "x", "f2"),
+            ("u3", "Vidora", "x", "x", "f1"),
+        ],
+        "uuid string, platform_name string, a string, b string, dump_file string",
+    )
+    (row,) = Q.duplicate_audit(df).collect()
+    assert (row.total_rows, row.distinct_uuids, row.duplicate_keys, row.duplicate_rows, row.duplicate_content) == (5, 3, 2, 1, 2)
