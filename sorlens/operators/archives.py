@@ -142,24 +142,47 @@ def content_date_audit_by_archive(typed: DataFrame, archives: DataFrame) -> Data
     return with_shares(joined, ["archive_path", "platform"])
 
 
+# Order-preserving buckets of the seeded archive hash used to pick the sample.
+SAMPLE_HASH_BUCKET_BITS = 10
+
+
 def sample_archives(archives: DataFrame, seed: int = defaults.SAMPLE_SEED) -> DataFrame:
     """A repeatable half of each platform's archives: exactly ``max(1, n div 2)`` of them.
 
     Archives are ordered within their platform by a seeded hash of the path
-    (ties by path), so the choice is the same on every run and needs no
-    driver-side random generator. Returns ``platform``, ``archive_path``,
-    ``archives_total`` and ``archives_sampled``.
+    (ties by path) and the first ``max(1, n div 2)`` are taken, so the choice is
+    the same on every run and needs no driver-side random generator. No
+    platform's archive list is ranked in one task: the hash is cut into
+    ``2**SAMPLE_HASH_BUCKET_BITS`` order-preserving buckets, a small table of
+    bucket sizes shows which buckets lie wholly inside the sample, and only
+    the one bucket per platform that straddles the cut is ranked.
+    Returns ``platform``, ``archive_path``, ``archives_total`` and ``archives_sampled``.
     """
-    listed = archives.select("archive_path").distinct().withColumn("platform", platform_of())
-    w = Window.partitionBy("platform")
-    order = Window.partitionBy("platform").orderBy(F.xxhash64(F.lit(seed), "archive_path"), "archive_path")
-    ranked = listed.select(
+    h = F.xxhash64(F.lit(seed), F.col("archive_path"))
+    listed = (
+        archives.select("archive_path")
+        .distinct()
+        .select("archive_path", platform_of().alias("platform"), h.alias("_h"))
+        .withColumn("_bucket", F.shiftright("_h", 64 - SAMPLE_HASH_BUCKET_BITS))
+    )
+    per_bucket = listed.groupBy("platform", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    by_platform = Window.partitionBy("platform")
+    running = Window.partitionBy("platform").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = per_bucket.select(
         "platform",
-        "archive_path",
-        F.count(F.lit(1)).over(w).alias("archives_total"),
-        F.row_number().over(order).alias("_pick"),
+        "_bucket",
+        "_n",
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"),
+        F.sum("_n").over(by_platform).alias("archives_total"),
     ).withColumn("archives_sampled", F.greatest(F.lit(1), F.floor(F.col("archives_total") / 2)).cast("bigint"))
-    return ranked.where(F.col("_pick") <= F.col("archives_sampled")).drop("_pick")
+    buckets = buckets.withColumn("_left", F.col("archives_sampled") - F.col("_before")).where(F.col("_left") > 0)
+    marked = listed.join(bounded_broadcast(buckets, MAX_BROADCAST_ARCHIVES), ["platform", "_bucket"], "inner")
+    whole = marked.where(F.col("_n") <= F.col("_left"))
+    straddling = marked.where(F.col("_n") > F.col("_left"))
+    order = Window.partitionBy("platform", "_bucket").orderBy("_h", "archive_path")
+    cut = straddling.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") <= F.col("_left"))
+    cols = ["platform", "archive_path", F.col("archives_total").cast("bigint").alias("archives_total"), "archives_sampled"]
+    return whole.select(*cols).unionByName(cut.select(*cols))
 
 
 def content_date_audit_sampled(typed: DataFrame, chosen: DataFrame) -> DataFrame:

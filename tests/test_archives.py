@@ -9,6 +9,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcompare import assert_same_rows
 from sorlens.operators import archives as A
@@ -114,3 +115,23 @@ def test_zip_round_trip_with_odd_members(spark):
     assert typed["u5"].platform == "natter"
     members = sorted(tuple(r)[:2] for r in reader.archive_members(spark, root).collect())
     assert len(members) == 5
+
+
+def test_sample_matches_brute_force_ranking(spark):
+    # Invented archive listing for the test: one large platform, two small ones, a repeated row.
+    paths = [f"bigtube/sor-bigtube-2025-{i:05d}-full-00000.zip" for i in range(5003)]
+    paths += ["tiny/sor-tiny-2025-01-01-full-00000.zip", "pair/a.zip", "pair/b.zip", "pair/b.zip"]
+    listing = spark.createDataFrame([(p, "m.csv.zip", 1) for p in paths], "archive_path string, member_name string, member_bytes bigint")
+    got = {(r.platform, r.archive_path): (r.archives_total, r.archives_sampled) for r in A.sample_archives(listing).collect()}
+    hashed = listing.select("archive_path").distinct().select(
+        "archive_path", F.xxhash64(F.lit(A.defaults.SAMPLE_SEED), "archive_path").alias("h")
+    ).collect()
+    by_platform: dict[str, list] = {}
+    for r in hashed:
+        by_platform.setdefault(r.archive_path.split("/")[0], []).append((r.h, r.archive_path))
+    want = {}
+    for platform, items in by_platform.items():
+        k = max(1, len(items) // 2)
+        for _, path in sorted(items)[:k]:
+            want[(platform, path)] = (len(items), k)
+    assert got == want
