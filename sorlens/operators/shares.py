@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sorlens import defaults
-from sorlens.functions import as_day, canonical_platform, month_start, percent_of
+from sorlens.functions import as_day, canonical_platform, month_start, month_text, percent_of
 
 
 def share_within(counts: DataFrame, keys: Sequence[str], value: str = "count", out: str = "pct") -> DataFrame:
@@ -35,6 +35,25 @@ def category_distribution(cohort: DataFrame) -> DataFrame:
     return share_within(counts, ["platform_name"])
 
 
+def monthly_category_distribution(cohort: DataFrame) -> DataFrame:
+    """Per platform, ``YYYY-MM`` month and stored category: ``count`` and ``pct`` of that platform-month."""
+    month = month_text("application_date").alias("month")
+    counts = cohort.groupBy("platform_name", month, "category").agg(F.count(F.lit(1)).alias("count"))
+    return share_within(counts, ["platform_name", "month"])
+
+
+def detection_decision_crosstab(cohort: DataFrame) -> DataFrame:
+    """Per platform: rows by ``automated_detection`` and ``automated_decision`` (nulls are groups).
+
+    ``pct`` is the share of the platform's rows, so a platform's cells sum to
+    100. Separates automated flagging of content from automated deciding.
+    """
+    counts = cohort.groupBy("platform_name", "automated_detection", "automated_decision").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return share_within(counts, ["platform_name"])
+
+
 def top_category(cohort: DataFrame) -> DataFrame:
     """Each platform's most frequent category (ties: smallest label) and its share."""
     top = top_per_group(category_distribution(cohort), ["platform_name"], "count", "category")

@@ -123,6 +123,40 @@ HAVING count_if(automated_decision = 'AUTOMATED_DECISION_FULLY') > 0
 """
 
 
+def monthly_category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Category shares of the cohort per platform and month, to follow the mix around the event month."""
+    cohort = prepare.analysis_cohort(_decisions(spark, root))
+    return shares.monthly_category_distribution(cohort).orderBy(
+        "platform_name", "month", F.desc("count"), "category"
+    )
+
+
+MONTHLY_CATEGORY_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT platform_name, strftime(application_date, '%Y-%m') AS month, category, count(*) AS count
+           FROM ({COHORT_SQL}) GROUP BY ALL)
+SELECT platform_name, month, category, count,
+       count / sum(count) OVER (PARTITION BY platform_name, month) * 100 AS pct
+FROM c
+"""
+
+
+def detection_decision_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort rows per platform by automated detection and automated decision, with shares."""
+    cohort = prepare.analysis_cohort(_decisions(spark, root))
+    return shares.detection_decision_crosstab(cohort).orderBy(
+        "platform_name", F.desc("count"), F.asc_nulls_first("automated_detection"), F.asc_nulls_first("automated_decision")
+    )
+
+
+DETECTION_DECISION_CROSSTAB_SQL = f"""
+WITH c AS (SELECT platform_name, automated_detection, automated_decision, count(*) AS count
+           FROM ({COHORT_SQL}) GROUP BY ALL)
+SELECT platform_name, automated_detection, automated_decision, count,
+       count / sum(count) OVER (PARTITION BY platform_name) * 100 AS pct
+FROM c
+"""
+
+
 def visibility_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of v1 rows over the whole stored visibility text, null included."""
     rows = prepare.version_rows(_decisions(spark, root))
@@ -222,6 +256,28 @@ m AS (SELECT platform_name, month, auto_pct AS rate FROM a)
 """
 
 
+def category_automation_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Relative change of the fully automated share from January to February per platform and category."""
+    cohort = prepare.analysis_cohort(_decisions(spark, root))
+    return intensity.category_automation_deviation(cohort).orderBy("platform_name", "category")
+
+
+CATEGORY_AUTOMATION_DEVIATION_SQL = f"""
+WITH m AS (
+  SELECT platform_name, category, strftime(application_date, '%Y-%m') AS month,
+         count_if(automated_decision = 'AUTOMATED_DECISION_FULLY') / count(*) * 100 AS rate
+  FROM ({COHORT_SQL})
+  WHERE strftime(application_date, '%Y-%m') IN ('2025-01', '2025-02')
+  GROUP BY ALL
+  HAVING count_if(automated_decision = 'AUTOMATED_DECISION_FULLY') > 0
+)
+SELECT j.platform_name, j.category, j.rate AS jan_rate, f.rate AS feb_rate,
+       round_even((f.rate - j.rate) / nullif(j.rate, 0) * 100, 2) AS pct_deviation
+FROM m j JOIN m f ON j.platform_name = f.platform_name AND j.category = f.category
+WHERE j.month = '2025-01' AND f.month = '2025-02'
+"""
+
+
 def election_deviation_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per platform with its intensity and automation deviations, from one read."""
     rows = prepare.version_rows(_decisions(spark, root))

@@ -27,6 +27,9 @@ CASES = [
     (A.platform_row_counts, A.PLATFORM_ROW_COUNTS_SQL),
     (A.monthly_row_counts, A.MONTHLY_ROW_COUNTS_SQL),
     (A.category_version_counts, A.CATEGORY_VERSION_COUNTS_SQL),
+    (A.monthly_category_distribution, A.MONTHLY_CATEGORY_DISTRIBUTION_SQL),
+    (A.detection_decision_crosstab, A.DETECTION_DECISION_CROSSTAB_SQL),
+    (A.category_automation_deviation, A.CATEGORY_AUTOMATION_DEVIATION_SQL),
 ]
 
 
@@ -48,3 +51,15 @@ def test_category_shares_sum_to_100(spark, small_root):
 def test_presented_by_platform_then_count(spark, small_root):
     rows = [(r.platform_name, -r["count"]) for r in A.category_distribution(spark, small_root).collect()]
     assert rows == sorted(rows)
+
+
+@pytest.mark.parametrize("job,keys", [(A.monthly_category_distribution, ("platform_name", "month")), (A.detection_decision_crosstab, ("platform_name",))])
+def test_added_shares_sum_to_100(spark, small_root, job, keys):
+    rows = job(spark, small_root).groupBy(*keys).sum("pct").collect()
+    assert rows and all(abs(r[-1] - 100.0) < 1e-9 for r in rows)
+
+
+def test_category_deviations_cover_platform_deviation_categories(spark, small_root):
+    per_category = {(r.platform_name, r.category) for r in A.category_automation_deviation(spark, small_root).collect()}
+    platforms = {r.platform_name for r in A.automation_deviation(spark, small_root).collect()}
+    assert per_category and {p for p, _ in per_category} <= platforms
