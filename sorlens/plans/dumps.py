@@ -22,7 +22,7 @@ from sorlens.operators import narrowing as N
 from sorlens.operators.lookup import bounded_broadcast
 from sorlens.session import new_run_dir
 from sorlens.sources import sinks
-from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, read_table
+from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, read_table, spread_scan
 
 LEDGER = "_ledger"
 DATA = "data"
@@ -72,7 +72,7 @@ def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_roo
         wanted = bounded_broadcast(files.select(F.col("file_path").alias("dump_file")), N.MAX_BROADCAST_FILES)
         rows = rows.join(wanted, "dump_file", "left_semi")
     with_status = with_status.persist()
-    data = N.narrowed_rows(rows, with_status)
+    data = N.narrowed_rows(spread_scan(rows, by=("dump_file",)), with_status)
     data.write.mode("errorifexists").partitionBy("platform_slug", "dump_day").parquet(
         os.path.join(out_root, DATA, f"run={run_id}")
     )

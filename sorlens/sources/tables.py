@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,19 +29,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the session's cores when its scan yields fewer tasks.
+def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``df`` spread over the session's cores when its scan yields fewer tasks.
 
     A Parquet file written as one large row group is read by one task, so
     CPU-heavy per-row work after the scan (unpivoting all columns, hashing
-    long texts) would run on one core. Jobs doing such work call this on their
-    input. A scan over many files already yields more tasks than there are
-    cores, and then ``df`` is returned unchanged, with no shuffle added.
+    long texts, writing many output folders) would run on one core. Jobs doing
+    such work call this on their input. Rows are dealt round-robin, or hashed
+    by the ``by`` columns when a task must receive whole groups (for example
+    whole source files, so that each output folder still gets one file). A
+    scan over many files already yields more tasks than there are cores, and
+    then ``df`` is returned unchanged, with no shuffle added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *by) if by else df.repartition(cores)
 
 
 def scan_statements(spark: SparkSession, paths: list[str], on_missing: str = "error") -> DataFrame:
