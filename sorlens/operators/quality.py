@@ -203,6 +203,20 @@ def constant_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _screen_output(long: DataFrame) -> DataFrame:
+    return long.select(
+        "platform_name",
+        "column",
+        "dtype",
+        "null_count",
+        F.coalesce(percent_of("null_count", "_rows"), F.lit(0.0)).alias("null_pct"),
+        (F.col("_rows") - F.col("null_count")).alias("non_null_count"),
+        F.col("_est").cast("bigint").alias("unique_count"),
+        F.coalesce(percent_of("_est", "_rows"), F.lit(0.0)).alias("unique_pct"),
+        "variance",
+    )
+
+
 def screen_columns(df: DataFrame, columns: Sequence[str], exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
     """Per platform and column: type, nulls, distinct values and variance.
 
@@ -210,42 +224,48 @@ def screen_columns(df: DataFrame, columns: Sequence[str], exact: bool = True, rs
     HyperLogLog estimate with relative standard deviation ``rsd``. Percentages
     divide by all the platform's rows. ``variance`` is the sample variance of
     numeric columns and null for others.
+
+    The estimate runs on the columns unpivoted to (platform, column, value
+    hash, numeric value): one sketch per platform and column, and one
+    aggregation that also yields the null counts and variances. Ten sketches
+    side by side in one wide aggregation would be several times slower, as
+    each sketch is hundreds of buffer fields wide.
     """
     rows = with_platform(df)
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
+    dtypes = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(df.schema[c].dataType.simpleString()))])
+    if not exact:
+        cells = []
+        for c in columns:
+            value = F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")
+            cells += [F.lit(c), F.when(F.col(c).isNotNull(), F.xxhash64(_hashable(df, c))), value]
+        long = rows.select("_platform", F.stack(F.lit(len(columns)), *cells).alias("column", "_h", "_x"))
+        agg = long.groupBy("_platform", "column").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("_h").isNull()).alias("null_count"),
+            F.approx_count_distinct("_h", rsd).alias("_u"),
+            F.var_samp("_x").alias("variance"),
+        )
+        est = F.col("_u") + F.when(F.col("null_count") > 0, 1).otherwise(0)
+        out = agg.select(
+            F.col("_platform").alias("platform_name"), "column", dtypes[F.col("column")].alias("dtype"),
+            "_rows", "null_count", est.alias("_est"), "variance",
+        )
+        return _screen_output(out)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
         var = F.var_samp(F.col(c).cast("double")) if c in numeric else F.lit(None).cast("double")
         aggs.append(var.alias(f"_v{i}"))
-        if not exact:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"_u{i}"))
     wide = rows.groupBy("_platform").agg(*aggs)
-    items = []
-    for i, c in enumerate(columns):
-        fields = {
-            "dtype": F.lit(df.schema[c].dataType.simpleString()),
-            "null_count": F.col(f"_n{i}"),
-            "variance": F.col(f"_v{i}"),
-        }
-        if not exact:
-            fields["_est"] = F.col(f"_u{i}") + F.when(F.col(f"_n{i}") > 0, 1).otherwise(0)
-        items.append((c, fields))
+    items = [
+        (c, {"dtype": F.lit(df.schema[c].dataType.simpleString()), "null_count": F.col(f"_n{i}"), "variance": F.col(f"_v{i}")})
+        for i, c in enumerate(columns)
+    ]
     long = wide.select(F.col("_platform").alias("platform_name"), "_rows", F.inline(_cells(items)))
-    if exact:
-        counts = exact_distinct_counts(rows, columns).withColumnRenamed("_platform", "platform_name")
-        long = long.join(counts, ["platform_name", "column"], "inner").withColumnRenamed("distinct_count", "_est")
-    return long.select(
-        "platform_name",
-        "column",
-        "dtype",
-        "null_count",
-        F.coalesce(percent_of("null_count", "_rows"), F.lit(0.0)).alias("null_pct"),
-        (F.col("_rows") - F.col("null_count")).alias("non_null_count"),
-        F.col("_est").cast("bigint").alias("unique_count"),
-        F.coalesce(percent_of("_est", "_rows"), F.lit(0.0)).alias("unique_pct"),
-        "variance",
-    )
+    counts = exact_distinct_counts(rows, columns).withColumnRenamed("_platform", "platform_name")
+    joined = long.join(counts, ["platform_name", "column"], "inner").withColumnRenamed("distinct_count", "_est")
+    return _screen_output(joined)
 
 
 def key_uniqueness(df: DataFrame, key: str = "uuid", rsd: float = 0.01) -> DataFrame:
