@@ -63,3 +63,9 @@ def test_category_deviations_cover_platform_deviation_categories(spark, small_ro
     per_category = {(r.platform_name, r.category) for r in A.category_automation_deviation(spark, small_root).collect()}
     platforms = {r.platform_name for r in A.automation_deviation(spark, small_root).collect()}
     assert per_category and {p for p, _ in per_category} <= platforms
+
+
+def test_election_summary_reads_decisions_once(spark, small_root):
+    plan = A.election_deviation_summary(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("decisions.parquet") == 1
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
