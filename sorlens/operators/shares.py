@@ -94,26 +94,34 @@ def visibility_distribution(rows: DataFrame) -> DataFrame:
     return share_within(counts, ["platform_name"])
 
 
-def other_visibility_share(rows: DataFrame, code: str = defaults.VISIBILITY_OTHER) -> DataFrame:
-    """Share of rows with a known visibility whose text contains the catch-all code.
+def other_visibility_share(
+    rows: DataFrame, code: str = defaults.VISIBILITY_OTHER, keys: Sequence[str] = ("platform_name",)
+) -> DataFrame:
+    """Share of rows with a known visibility whose text contains the catch-all code, per group of ``keys``.
 
     Null visibility is left out of the denominator; arrays holding several
-    codes count as OTHER when one of them is. Platforms without OTHER rows are
+    codes count as OTHER when one of them is. Groups without OTHER rows are
     absent.
     """
     known = rows.where(F.col("decision_visibility").isNotNull())
-    agg = known.groupBy("platform_name").agg(
+    agg = known.groupBy(*keys).agg(
         F.count_if(F.col("decision_visibility").contains(code)).alias("count"),
         F.count(F.lit(1)).alias("_rows"),
     )
     return agg.where(F.col("count") > 0).select(
-        "platform_name",
+        *keys,
         F.lit("OTHER").alias("visibility_class"),
         "count",
         percent_of("count", "_rows").alias("pct"),
     )
 
 
+def monthly_other_visibility_share(rows: DataFrame, code: str = defaults.VISIBILITY_OTHER) -> DataFrame:
+    """The catch-all visibility share per platform and ``YYYY-MM`` month of the decision."""
+    monthly = rows.withColumn("month", month_text("application_date"))
+    return other_visibility_share(monthly, code, ("platform_name", "month"))
+
+
 def api_version_distribution(decisions: DataFrame) -> DataFrame:
     """Per platform and schema version: count and share of the platform's rows."""
     counts = (

@@ -187,6 +187,22 @@ HAVING count_if(contains(decision_visibility, 'DECISION_VISIBILITY_OTHER')) > 0
 """
 
 
+def monthly_other_visibility_share(spark: SparkSession, root: str) -> DataFrame:
+    """Granularity proxy per month: share of v1 rows with a known visibility that use the OTHER code."""
+    rows = prepare.version_rows(_decisions(spark, root))
+    return shares.monthly_other_visibility_share(rows).orderBy("platform_name", "month")
+
+
+MONTHLY_OTHER_VISIBILITY_SHARE_SQL = f"""
+SELECT platform_name, strftime(application_date, '%Y-%m') AS month, 'OTHER' AS visibility_class,
+       count_if(contains(decision_visibility, 'DECISION_VISIBILITY_OTHER')) AS count,
+       count_if(contains(decision_visibility, 'DECISION_VISIBILITY_OTHER')) / count(*) * 100 AS pct
+FROM ({V1_ROWS_SQL}) WHERE decision_visibility IS NOT NULL
+GROUP BY ALL
+HAVING count_if(contains(decision_visibility, 'DECISION_VISIBILITY_OTHER')) > 0
+"""
+
+
 def monthly_intensity(spark: SparkSession, root: str) -> DataFrame:
     """v1 decisions per million monthly active recipients, per platform and month."""
     rows = prepare.version_rows(_decisions(spark, root))

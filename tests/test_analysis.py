@@ -30,6 +30,7 @@ CASES = [
     (A.monthly_category_distribution, A.MONTHLY_CATEGORY_DISTRIBUTION_SQL),
     (A.detection_decision_crosstab, A.DETECTION_DECISION_CROSSTAB_SQL),
     (A.category_automation_deviation, A.CATEGORY_AUTOMATION_DEVIATION_SQL),
+    (A.monthly_other_visibility_share, A.MONTHLY_OTHER_VISIBILITY_SHARE_SQL),
 ]
 
 
@@ -69,3 +70,9 @@ def test_election_summary_reads_decisions_once(spark, small_root):
     plan = A.election_deviation_summary(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("decisions.parquet") == 1
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_monthly_other_share_adds_up_to_the_whole(spark, small_root):
+    monthly = A.monthly_other_visibility_share(spark, small_root).groupBy("platform_name").sum("count").collect()
+    whole = {r.platform_name: r["count"] for r in A.other_visibility_share(spark, small_root).collect()}
+    assert monthly and {r[0]: r[1] for r in monthly} == whole
