@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from sorlens.functions import canonical_platform, percent_of
 from sorlens.operators.lookup import bounded_broadcast
 from sorlens.session import materialize
+from sorlens.sources.tables import empty_table
 
 # Texts longer than this are compared by digest when counting distinct values.
 DIGEST_MIN_LENGTH = 64
@@ -192,7 +193,7 @@ def constant_columns(df: DataFrame) -> DataFrame:
             .distinct()
         )
     else:
-        values = rows.sparkSession.createDataFrame([], "_platform string, column string, constant_value string")
+        values = empty_table(rows.sparkSession, "_platform string, column string, constant_value string")
     out = stats.join(values, ["_platform", "column"], "left")
     return out.select(
         F.col("_platform").alias("platform_name"),

@@ -22,7 +22,7 @@ from sorlens.operators import narrowing as N
 from sorlens.operators.lookup import bounded_broadcast
 from sorlens.session import new_run_dir
 from sorlens.sources import sinks
-from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, read_table, spread_scan
+from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, empty_table, read_table, spread_scan
 
 LEDGER = "_ledger"
 DATA = "data"
@@ -41,7 +41,7 @@ def committed_files(spark: SparkSession, out_root: str) -> DataFrame:
     """Source files that committed runs under ``out_root`` already handled."""
     ledger = os.path.join(out_root, LEDGER)
     if not sinks.path_exists(spark, ledger):
-        return spark.createDataFrame([], "source_file string, run_id string")
+        return empty_table(spark, "source_file string, run_id string")
     return spark.read.parquet(ledger).select("source_file", "run_id")
 
 
@@ -56,7 +56,7 @@ def read_narrowed(spark: SparkSession, out_root: str) -> DataFrame:
     runs = [r["run_id"] for r in committed_files(spark, out_root).select("run_id").distinct().collect()]
     paths = [p for p in (os.path.join(out_root, DATA, f"run={r}") for r in runs) if sinks.path_exists(spark, p)]
     if not paths:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in defaults.WORKING_COLUMNS))
+        return empty_table(spark, ", ".join(f"{c} string" for c in defaults.WORKING_COLUMNS))
     return spark.read.option("basePath", os.path.join(out_root, DATA)).parquet(*paths)
 
 

@@ -7,6 +7,8 @@ import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Tables of the data model, as stored under a data folder.
 RAW_ROWS = "dump_rows"
@@ -29,6 +31,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table with ``schema`` and no rows, built on the JVM side (no Python tasks run)."""
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
 def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``df`` spread over the session's cores when its scan yields fewer tasks.
 

@@ -30,6 +30,7 @@ from sorlens.operators import archives as A
 from sorlens.operators import prepare
 from sorlens.schema import ARCHIVE_ROWS_SCHEMA, RAW_ROWS_SCHEMA, WORKING_TABLE_SCHEMA, conform
 from sorlens.sources import sinks
+from sorlens.sources.tables import empty_table
 
 # Files taken per micro-batch; bounds the work of one batch.
 MAX_FILES_PER_TRIGGER = 64
@@ -89,7 +90,7 @@ def read_published(spark: SparkSession, out_root: str, schema: StructType | str)
     """The latest published result of a streaming report (empty before the first batch)."""
     path = sinks.current_version(spark, out_root)
     if path is None:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
