@@ -61,3 +61,23 @@ def test_audience_table(spark):
     figures = {"Vidora": {"2025-01": 25_700_000, "2025-02": 26_000_000}, "Natter": {"2025-01": 0}}
     got = sorted(tuple(r) for r in dumps.audience_table(spark, figures).collect())
     assert got == [("Natter", "2025-01", 0), ("Vidora", "2025-01", 25_700_000), ("Vidora", "2025-02", 26_000_000)]
+
+
+def test_spread_scan_leaves_wide_inputs_alone(spark):
+    from sorlens.sources.tables import spread_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread_scan(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    spread = spread_scan(narrow, by=("id",))
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_empty_table_has_the_schema(spark):
+    from sorlens.sources.tables import empty_table
+
+    df = empty_table(spark, "a string, n bigint, d date")
+    assert df.schema.simpleString() == "struct<a:string,n:bigint,d:date>"
+    assert df.count() == 0
