@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sorlens import defaults
 from sorlens.operators import intensity, prepare, shares
 from sorlens.session import new_run_dir
 from sorlens.sources import sinks
@@ -203,6 +204,14 @@ HAVING count_if(contains(decision_visibility, 'DECISION_VISIBILITY_OTHER')) > 0
 """
 
 
+def granularity_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Relative change of the catch-all visibility share from January to the February election month."""
+    months = (defaults.BASE_MONTH, defaults.TARGET_MONTH)
+    rows = prepare.version_rows(_decisions(spark, root)).where(intensity.in_months(months))
+    monthly = shares.monthly_other_visibility_share(rows)
+    return intensity.period_deviation(monthly, "pct", *months).orderBy("platform_name")
+
+
 def monthly_intensity(spark: SparkSession, root: str) -> DataFrame:
     """v1 decisions per million monthly active recipients, per platform and month."""
     rows = prepare.version_rows(_decisions(spark, root))
@@ -252,6 +261,12 @@ FROM m j JOIN m f ON j.platform_name = f.platform_name
 WHERE j.month = '2025-01' AND f.month = '2025-02'
 """
 
+GRANULARITY_DEVIATION_SQL = f"""
+WITH m AS (SELECT platform_name, month, pct AS rate FROM ({MONTHLY_OTHER_VISIBILITY_SHARE_SQL}))
+{_DEVIATION_TEMPLATE}
+"""
+
+
 INTENSITY_DEVIATION_SQL = f"""
 WITH i AS ({MONTHLY_INTENSITY_SQL}),
 m AS (SELECT platform_name, month, intensity_rate AS rate FROM i)

@@ -31,6 +31,7 @@ CASES = [
     (A.detection_decision_crosstab, A.DETECTION_DECISION_CROSSTAB_SQL),
     (A.category_automation_deviation, A.CATEGORY_AUTOMATION_DEVIATION_SQL),
     (A.monthly_other_visibility_share, A.MONTHLY_OTHER_VISIBILITY_SHARE_SQL),
+    (A.granularity_deviation, A.GRANULARITY_DEVIATION_SQL),
 ]
 
 
