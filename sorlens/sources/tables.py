@@ -31,6 +31,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# A narrow scan is spread only if that multiplies its parallel tasks by at least this much.
+SPREAD_GAIN = 4
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with ``schema`` and no rows, built on the JVM side (no Python tasks run)."""
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
@@ -45,12 +49,13 @@ def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     long texts, writing many output folders) would run on one core. Jobs doing
     such work call this on their input. Rows are dealt round-robin, or hashed
     by the ``by`` columns when a task must receive whole groups (for example
-    whole source files, so that each output folder still gets one file). A
-    scan over many files already yields more tasks than there are cores, and
+    whole source files, so that each output folder still gets one file). The
+    shuffle is paid only when it buys at least ``SPREAD_GAIN`` times more
+    parallel tasks; a scan over many files keeps most cores busy already, and
     then ``df`` is returned unchanged, with no shuffle added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * SPREAD_GAIN > cores:
         return df
     return df.repartition(cores, *by) if by else df.repartition(cores)
 
