@@ -8,6 +8,8 @@ broadcast of the taxonomy, so the decisions are never shuffled for it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,12 +193,17 @@ def category_sets_by_version(decisions: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary_drift(decisions: DataFrame) -> DataFrame:
-    """Every non-null label classified as ``both``, ``v1_only`` or ``v2_only``."""
+def vocabulary_drift(decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every non-null label classified as ``both``, ``v1_only`` or ``v2_only``.
+
+    Platforms are pooled by default; ``by`` classifies within groups instead
+    (``platform_name`` is taken in its canonical spelling).
+    """
+    keys = [canonical_platform().alias(c) if c == "platform_name" else F.col(c) for c in by]
     version = F.col("api_version")
     agg = (
         decisions.where(F.col("category").isNotNull())
-        .groupBy("category")
+        .groupBy(*keys, "category")
         .agg(
             F.coalesce(F.bool_or(version == F.lit("v1")), F.lit(False)).alias("in_v1"),
             F.coalesce(F.bool_or(version == F.lit("v2")), F.lit(False)).alias("in_v2"),
@@ -207,7 +214,12 @@ def vocabulary_drift(decisions: DataFrame) -> DataFrame:
         .when(F.col("in_v1"), F.lit("v1_only"))
         .when(F.col("in_v2"), F.lit("v2_only"))
     )
-    return agg.select("category", "in_v1", "in_v2", drift.alias("drift_class"))
+    return agg.select(*by, "category", "in_v1", "in_v2", drift.alias("drift_class"))
+
+
+def drift_class_sizes(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Labels per drift class (the sizes of the intersection and the two differences)."""
+    return drift.groupBy(*by, "drift_class").agg(F.count(F.lit(1)).alias("labels"))
 
 
 def platform_overlap(decisions: DataFrame, first: str, second: str) -> DataFrame:

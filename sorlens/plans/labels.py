@@ -199,6 +199,22 @@ FROM decisions WHERE category IS NOT NULL GROUP BY category
 """
 
 
+def vocabulary_drift_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Every label of each platform classified by the schema versions it occurs in on that platform."""
+    return T.vocabulary_drift(_decisions(spark, root), by=("platform_name",)).orderBy(
+        "platform_name", "drift_class", "category"
+    )
+
+
+VOCABULARY_DRIFT_BY_PLATFORM_SQL = f"""
+SELECT {PLATFORM_SQL} AS platform_name, category,
+       bool_or(api_version = 'v1') AS in_v1, bool_or(api_version = 'v2') AS in_v2,
+       CASE WHEN bool_or(api_version = 'v1') AND bool_or(api_version = 'v2') THEN 'both'
+            WHEN bool_or(api_version = 'v1') THEN 'v1_only' ELSE 'v2_only' END AS drift_class
+FROM decisions WHERE category IS NOT NULL GROUP BY ALL
+"""
+
+
 def platform_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Labels used by Vidora, Natter or both, with each platform's rows."""
     return T.platform_overlap(_decisions(spark, root), FIRST_PLATFORM, SECOND_PLATFORM).orderBy("used_by", "category")

@@ -21,6 +21,7 @@ CASES = [
     (L.category_sets_by_version, L.CATEGORY_SETS_BY_VERSION_SQL),
     (L.vocabulary_drift, L.VOCABULARY_DRIFT_SQL),
     (L.platform_overlap, L.PLATFORM_OVERLAP_SQL),
+    (L.vocabulary_drift_by_platform, L.VOCABULARY_DRIFT_BY_PLATFORM_SQL),
 ]
 
 
@@ -74,3 +75,10 @@ def test_distinct_count_counts_null_as_value(spark):
         "platform_name string, category string, api_version string",
     )
     assert T.distinct_category_counts(decisions).collect()[0]["unique_categories"] == 3
+
+
+def test_drift_class_sizes_cover_every_label(spark, small_root):
+    drift = L.vocabulary_drift(spark, small_root)
+    sizes = {r.drift_class: r.labels for r in T.drift_class_sizes(drift).collect()}
+    assert sum(sizes.values()) == drift.count()
+    assert set(sizes) <= {"both", "v1_only", "v2_only"}
