@@ -68,11 +68,12 @@ def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_roo
     """
     run_id = uuid.uuid4().hex[:12]
     with_status = N.file_status(files)
+    rows = spread_scan(rows, by=("dump_file",))
     if subset:
         wanted = bounded_broadcast(files.select(F.col("file_path").alias("dump_file")), N.MAX_BROADCAST_FILES)
         rows = rows.join(wanted, "dump_file", "left_semi")
     with_status = with_status.persist()
-    data = N.narrowed_rows(spread_scan(rows, by=("dump_file",)), with_status)
+    data = N.narrowed_rows(rows, with_status)
     data.write.mode("errorifexists").partitionBy("platform_slug", "dump_day").parquet(
         os.path.join(out_root, DATA, f"run={run_id}")
     )

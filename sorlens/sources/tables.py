@@ -52,7 +52,9 @@ def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     whole source files, so that each output folder still gets one file). The
     shuffle is paid only when it buys at least ``SPREAD_GAIN`` times more
     parallel tasks; a scan over many files keeps most cores busy already, and
-    then ``df`` is returned unchanged, with no shuffle added.
+    then ``df`` is returned unchanged, with no shuffle added. Pass a scan or a
+    narrow transformation of one: counting partitions plans ``df``, and a plan
+    with an exchange would have that exchange run first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * SPREAD_GAIN > cores:
