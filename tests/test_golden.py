@@ -1,4 +1,8 @@
-"""Known full-scale figures fed through the operators give the known rates."""
+"""Known full-scale figures fed through the operators give the known rates.
+
+The figures are aggregate counts of a full-scale run; the platform names and
+the one-row tables holding them are made up for the test.
+"""
 
 from __future__ import annotations
 

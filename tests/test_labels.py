@@ -35,6 +35,9 @@ def test_matches_sql_odd(spark, odd_root, job, sql):
     assert_same_rows(job(spark, odd_root), odd_root, sql)
 
 
+# The taxonomies, rules and decisions in the tests below are made up for them.
+
+
 def test_repeated_taxonomy_label_is_rejected(spark):
     tax = spark.createDataFrame(
         [("STATEMENT_CATEGORY_X", "both", "C1", "direct", "g", "n"), ("STATEMENT_CATEGORY_X", "both", "C2", "direct", "g", "n")],
