@@ -78,12 +78,14 @@ def _identity(df: DataFrame, name: str) -> tuple[Column, Column]:
 
 
 def _unpivot_identities(df: DataFrame, columns: Sequence[str], keys: Sequence[str], extra: dict[str, Callable[[str], Column]] | None = None) -> DataFrame:
-    """One row per (row, column): ``keys``, the column name and the value's identity ``h1, h2``.
+    """One row per (row, column): ``keys``, the column's position ``_col`` and the value's identity ``h1, h2``.
 
     Null is one value of its own. ``extra`` adds named per-value fields, each
     built from the column name. The identities are computed as flat columns
     and unpivoted with ``stack``, which keeps the rows flat (struct-typed
-    unpivoting and grouping cost about twice as much).
+    unpivoting and grouping cost about twice as much). The column travels as
+    its position, a small integer, so shuffled keys stay short; see
+    :func:`_column_name`.
     """
     extra = extra or {}
     wide, stacked = [], []
@@ -91,22 +93,28 @@ def _unpivot_identities(df: DataFrame, columns: Sequence[str], keys: Sequence[st
         h1, h2 = _identity(df, c)
         parts = [h1.alias(f"_h1_{i}"), h2.alias(f"_h2_{i}")] + [f(c).alias(f"_{k}_{i}") for k, f in extra.items()]
         wide += parts
-        stacked += [F.lit(c), F.col(f"_h1_{i}"), F.col(f"_h2_{i}")] + [F.col(f"_{k}_{i}") for k in extra]
-    out_names = ["column", "h1", "h2", *extra]
+        stacked += [F.lit(i), F.col(f"_h1_{i}"), F.col(f"_h2_{i}")] + [F.col(f"_{k}_{i}") for k in extra]
+    out_names = ["_col", "h1", "h2", *extra]
     return df.select(*keys, *wide).select(*keys, F.stack(F.lit(len(columns)), *stacked).alias(*out_names))
 
 
+def _column_name(columns: Sequence[str]) -> Column:
+    """The name of the column whose position is held in ``_col``."""
+    return F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("_col") + 1)
+
+
 def _distinct_stats(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per ``keys`` and column: exact distinct values and the smallest identity.
 
-    All aggregation buffers are fixed-width, so both levels run as hash
-    aggregations with map-side combining; a hot value costs one row per task.
-    When ``distinct_count`` is 1, ``(_h1, _h2)`` is that value's identity.
+    All aggregation keys and buffers are fixed-width, so both levels run as
+    hash aggregations with map-side combining; a hot value costs one row per
+    task. When ``distinct_count`` is 1, ``(_h1, _h2)`` is that value's identity.
     """
     values = _unpivot_identities(df, columns, keys).distinct()
-    return values.groupBy(*keys, "column").agg(
+    stats = values.groupBy(*keys, "_col").agg(
         F.count(F.lit(1)).alias("distinct_count"), F.min("h1").alias("_h1"), F.min("h2").alias("_h2")
     )
+    return stats.select(*keys, _column_name(columns).alias("column"), "distinct_count", "_h1", "_h2")
 
 
 def exact_distinct_counts(df: DataFrame, columns: Sequence[str], group: str | None = "_platform") -> DataFrame:
@@ -188,6 +196,7 @@ def constant_columns(df: DataFrame) -> DataFrame:
         shown = {"constant_value": lambda c: _display(df, c, F.col(c))}
         values = (
             _unpivot_identities(rows, constant, ["_platform"], shown)
+            .withColumn("column", _column_name(constant))
             .join(bounded_broadcast(singles), ["_platform", "column", "h1", "h2"], "left_semi")
             .select("_platform", "column", "constant_value")
             .distinct()
