@@ -305,37 +305,49 @@ def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
     return _hash_pair(_null_mask(columns), *[_hashable(df, c) for c in columns])
 
 
+# Kinds of identity counted by the duplicate audit.
+_KEY, _ROW, _CONTENT = 0, 1, 2
+
+
 def duplicate_audit(df: DataFrame, key: str = "uuid", source_column: str = "dump_file") -> DataFrame:
     """Per platform: rows, distinct keys, and exact repeats of keys, whole rows and content.
 
     ``duplicate_rows`` compares all columns; ``duplicate_content`` all but the
     source file, so copies re-published in another file count. Nothing is
-    removed. One scan: each row yields its key, its content digest, and its
-    whole-row digest (derived from the content digest and the source file) as
-    three identities; identities are counted (combined map-side) and the
-    repeats summed per platform and kind.
+    removed. One scan: each row yields three 128-bit identities - its key, its
+    content digest, and its whole-row digest (derived from the content digest
+    and the source file) - tagged by kind and unpivoted with ``stack``. The
+    identities are counted with fixed-width keys (combined map-side, so a hot
+    key costs one row per task) and the repeats summed per platform and kind.
     """
     content_cols = [c for c in df.columns if c != source_column]
+    key_h1, key_h2 = _identity(df, key)
     content = with_platform(df).select(
-        "_platform", F.col(key).cast("string").alias("_key"), F.col(source_column).alias("_source"),
+        "_platform",
+        key_h1.alias("_k1"),
+        key_h2.alias("_k2"),
+        F.col(source_column).alias("_source"),
         row_digest(df, content_cols).alias("_content"),
     )
-    no_hash = F.lit(None).cast("long")
     whole_row = _hash_pair(F.col("_source").isNull(), F.col("_content.h1"), F.col("_content.h2"), F.col("_source"))
-    identities = F.array(
-        F.struct(F.lit("key").alias("kind"), F.struct(F.col("_key").alias("text"), no_hash.alias("h1"), no_hash.alias("h2")).alias("id")),
-        F.struct(F.lit("row").alias("kind"), F.struct(F.lit(None).cast("string").alias("text"), whole_row["h1"], whole_row["h2"]).alias("id")),
-        F.struct(F.lit("content").alias("kind"), F.struct(F.lit(None).cast("string").alias("text"), F.col("_content.h1"), F.col("_content.h2")).alias("id")),
+    long = content.select(
+        "_platform",
+        F.stack(
+            F.lit(3),
+            F.lit(_KEY), F.col("_k1"), F.col("_k2"),
+            F.lit(_ROW), whole_row["h1"], whole_row["h2"],
+            F.lit(_CONTENT), F.col("_content.h1"), F.col("_content.h2"),
+        ).alias("_kind", "h1", "h2"),
     )
-    long = content.select("_platform", F.inline(identities))
-    per_id = long.groupBy("_platform", "kind", "id").agg(F.count(F.lit(1)).alias("_n"))
-    is_key = F.col("kind") == F.lit("key")
+    per_id = long.groupBy("_platform", "_kind", "h1", "h2").agg(F.count(F.lit(1)).alias("_n"))
+    kind = F.col("_kind")
+    is_key = (kind == F.lit(_KEY)) & F.col("h1").isNotNull()
     per_platform = per_id.groupBy("_platform").agg(
-        F.sum(F.when(F.col("kind") == F.lit("row"), F.col("_n"))).alias("total_rows"),
-        F.count_if(is_key & F.col("id.text").isNotNull()).alias("distinct_uuids"),
-        F.sum(F.when(is_key & F.col("id.text").isNotNull(), F.col("_n") - 1)).alias("_dup_keys"),
-        F.sum(F.when(F.col("kind") == F.lit("row"), F.col("_n") - 1)).alias("_dup_rows"),
-        F.sum(F.when(F.col("kind") == F.lit("content"), F.col("_n") - 1)).alias("_dup_content"),
+        F.sum(F.when(kind == F.lit(_ROW), F.col("_n"))).alias("total_rows"),
+        F.count_if(is_key).alias("distinct_uuids"),
+        F.sum(F.when(is_key, F.col("_n") - 1)).alias("_dup_keys"),
+        F.sum(F.when(kind == F.lit(_ROW), F.col("_n") - 1)).alias("_dup_rows"),
+        F.sum(F.when(kind == F.lit(_CONTENT), F.col("_n") - 1)).alias("_dup_content"),
     )
     return per_platform.select(
         F.col("_platform").alias("platform_name"),
