@@ -367,16 +367,16 @@ def ranked_values(df: DataFrame, columns: Sequence[str], top: int) -> DataFrame:
     window group before its shuffle.
     """
     rows = with_platform(df)
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), _display(df, c, F.col(c)).alias("value")) for c in columns])
-    long = rows.select("_platform", F.inline(cells))
-    counts = long.groupBy("_platform", "column", "value").agg(F.count(F.lit(1)).alias("count"))
+    cells = [x for i, c in enumerate(columns) for x in (F.lit(i), _display(df, c, F.col(c)))]
+    long = rows.select("_platform", F.stack(F.lit(len(columns)), *cells).alias("_col", "value"))
+    counts = long.groupBy("_platform", "_col", "value").agg(F.count(F.lit(1)).alias("count"))
     totals = rows.groupBy("_platform").agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy("_platform", "column").orderBy(F.desc("count"), F.asc_nulls_first("value"))
+    w = Window.partitionBy("_platform", "_col").orderBy(F.desc("count"), F.asc_nulls_first("value"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     joined = ranked.join(totals, "_platform", "inner")
     return joined.select(
         F.col("_platform").alias("platform_name"),
-        "column",
+        _column_name(columns).alias("column"),
         F.col("rank").cast("int").alias("rank"),
         "value",
         "count",
@@ -446,8 +446,10 @@ def trailing_period_variants(df: DataFrame, column: str = "decision_facts") -> D
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and distinct stored value (null included): the rows holding it."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
-    return df.select(F.inline(cells)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    cells = [x for i, c in enumerate(columns) for x in (F.lit(i), F.col(c).cast("string"))]
+    long = df.select(F.stack(F.lit(len(columns)), *cells).alias("_col", "value"))
+    counts = long.groupBy("_col", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select(_column_name(columns).alias("column"), "value", "rows")
 
 
 def first_distinct_values(df: DataFrame, column: str, n: int) -> DataFrame:
