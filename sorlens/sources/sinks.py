@@ -1,8 +1,9 @@
 """Writers: result CSVs, partitioned statement tables and staged publishing.
 
 A table is never rewritten in place. A new version is written to its own
-folder, checked, and only then published by writing a small pointer file that
-names the current version; readers resolve the pointer. The previous version
+folder, checked, and only then published by adding a small marker file that
+names it; readers take the latest marker. Publishing only ever adds files:
+nothing an earlier run wrote is overwritten or removed, the previous version
 stays readable until the new one is complete, and a failed rewrite leaves it
 untouched. Overwriting a path that is being read would empty it.
 """
@@ -10,6 +11,7 @@ untouched. Overwriting a path that is being read would empty it.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from sorlens.session import new_run_dir
 
-CURRENT_POINTER = "_CURRENT"
+# Folder of publication markers; the marker with the greatest name names the current version.
+PUBLISHED = "_published"
 
 
 def write_result_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
@@ -82,9 +85,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through Spark's file system (overwrites)."""
+    """Write a new small text file through Spark's file system; an existing file is an error."""
     fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -109,10 +112,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """The published version folder of a versioned table, or None if none is published."""
-    pointer = os.path.join(table_root, CURRENT_POINTER)
-    if not path_exists(spark, pointer):
+    markers = os.path.join(table_root, PUBLISHED)
+    if not path_exists(spark, markers):
         return None
-    return os.path.join(table_root, read_text(spark, pointer).strip())
+    fs, hpath = _hadoop_fs(spark, markers)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    if not names:
+        return None
+    return os.path.join(table_root, read_text(spark, os.path.join(markers, names[-1])).strip())
+
+
+def publish(spark: SparkSession, table_root: str, version: str) -> None:
+    """Make ``version`` (a folder under ``table_root``) the current one by adding a marker.
+
+    Marker names start with the publication time in nanoseconds, so the latest
+    publication sorts last.
+    """
+    marker = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, os.path.join(table_root, PUBLISHED, marker), version)
 
 
 def publish_version(
@@ -125,7 +142,7 @@ def publish_version(
     """Write ``df`` as a new version of ``table_root`` and publish it when it checks out.
 
     ``write(df, path)`` writes the data; ``check(path)`` may raise to refuse
-    publishing. The pointer moves only after both succeed, so the previous
+    publishing. The marker is added only after both succeed, so the previous
     version stays the current one on any failure.
     """
     version = f"v-{uuid.uuid4().hex[:12]}"
@@ -133,7 +150,7 @@ def publish_version(
     write(df, path)
     if check is not None:
         check(path)
-    write_text(spark, os.path.join(table_root, CURRENT_POINTER), version)
+    publish(spark, table_root, version)
     return path
 
 

@@ -12,13 +12,15 @@ twice.
   a running aggregation in the checkpointed state store. The state is bounded
   by the number of groups (platform by month, or platform), never by rows, and
   late rows update their month. After each micro-batch the whole (small)
-  result is published as a new version named by the batch id, so a replayed
-  batch rewrites the same version.
+  result is written as a new version folder (named by the batch id and a
+  unique suffix) and published by a marker; a replayed batch writes and
+  publishes a fresh version, and nothing earlier is overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +80,9 @@ def _publisher(out_root: str):
     """A ``foreachBatch`` function publishing each batch's full result as a version."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = f"batch-{batch_id:012d}"
-        batch.write.mode("overwrite").parquet(os.path.join(out_root, version))
-        sinks.write_text(spark, os.path.join(out_root, sinks.CURRENT_POINTER), version)
+        version = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(os.path.join(out_root, version))
+        sinks.publish(batch.sparkSession, out_root, version)
 
     return publish
 

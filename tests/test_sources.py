@@ -81,3 +81,35 @@ def test_empty_table_has_the_schema(spark):
     df = empty_table(spark, "a string, n bigint, d date")
     assert df.schema.simpleString() == "struct<a:string,n:bigint,d:date>"
     assert df.count() == 0
+
+
+def test_publishing_adds_versions_and_a_failed_check_keeps_the_old_one(spark):
+    from sorlens.session import new_run_dir
+    from sorlens.sources import sinks
+
+    root = new_run_dir(spark, "versions")
+    assert sinks.current_version(spark, root) is None
+    write = lambda d, p: d.write.mode("errorifexists").parquet(p)
+    first = sinks.publish_version(spark, spark.range(3), root, write)
+    assert sinks.current_version(spark, root) == first
+
+    def refuse(path):
+        raise RuntimeError("refused")
+
+    with pytest.raises(RuntimeError):
+        sinks.publish_version(spark, spark.range(5), root, write, refuse)
+    assert sinks.current_version(spark, root) == first
+    second = sinks.publish_version(spark, spark.range(7), root, write)
+    assert sinks.current_version(spark, root) == second
+    assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 7
+
+
+def test_rewrite_never_writes_onto_its_input(spark, small_root):
+    from sorlens.sources import sinks
+
+    source = os.path.join(small_root, "taxonomy.parquet")
+    with pytest.raises(ValueError):
+        sinks.rewrite_table(spark, source, lambda d: d, table_root=source)
+    path, table = sinks.rewrite_table(spark, source, lambda d: d.where("api_version = 'both'"))
+    assert table.count() == spark.read.parquet(source).where("api_version = 'both'").count()
+    assert path != source
