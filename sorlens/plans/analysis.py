@@ -324,6 +324,21 @@ FROM i FULL JOIN a ON i.platform_name = a.platform_name
 """
 
 
+def election_granularity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One election-month row per platform with the intensity, automation and granularity deviations."""
+    rows = prepare.version_rows(_decisions(spark, root))
+    audience = read_table(spark, root, AUDIENCE)
+    return intensity.election_deviation_summary(rows, audience, with_granularity=True).orderBy("platform_name")
+
+
+ELECTION_GRANULARITY_SUMMARY_SQL = f"""
+WITH s AS ({ELECTION_DEVIATION_SUMMARY_SQL}), g AS ({GRANULARITY_DEVIATION_SQL})
+SELECT coalesce(s.platform_name, g.platform_name) AS platform_name,
+       s.intensity_pct_deviation, s.automation_pct_deviation, g.pct_deviation AS granularity_pct_deviation
+FROM s FULL JOIN g ON s.platform_name = g.platform_name
+"""
+
+
 def audience_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Platform-months of v1 rows that lack a usable audience figure."""
     rows = prepare.version_rows(_decisions(spark, root))

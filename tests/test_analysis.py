@@ -32,6 +32,7 @@ CASES = [
     (A.category_automation_deviation, A.CATEGORY_AUTOMATION_DEVIATION_SQL),
     (A.monthly_other_visibility_share, A.MONTHLY_OTHER_VISIBILITY_SHARE_SQL),
     (A.granularity_deviation, A.GRANULARITY_DEVIATION_SQL),
+    (A.election_granularity_summary, A.ELECTION_GRANULARITY_SUMMARY_SQL),
 ]
 
 
@@ -77,3 +78,8 @@ def test_monthly_other_share_adds_up_to_the_whole(spark, small_root):
     monthly = A.monthly_other_visibility_share(spark, small_root).groupBy("platform_name").sum("count").collect()
     whole = {r.platform_name: r["count"] for r in A.other_visibility_share(spark, small_root).collect()}
     assert monthly and {r[0]: r[1] for r in monthly} == whole
+
+
+def test_granularity_summary_reads_decisions_once(spark, small_root):
+    plan = A.election_granularity_summary(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("decisions.parquet") == 1
