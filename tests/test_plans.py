@@ -34,3 +34,22 @@ def test_month_filter_reaches_the_scan(spark, small_root):
     assert "EqualTo(api_version,v1)" in scan["PushedFilters"]
     assert "GreaterThanOrEqual(application_date" in scan["PushedFilters"]
     assert scan["ReadSchema"].count(":") == 5
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_taxonomy_lookup_is_broadcast_and_rows_are_not_shuffled(spark, small_root):
+    from sorlens.operators import taxonomy as T
+
+    decisions = spark.read.parquet(os.path.join(small_root, "decisions.parquet"))
+    taxonomy = spark.read.parquet(os.path.join(small_root, "taxonomy.parquet"))
+    plan = _plan(T.harmonize_categories(decisions, taxonomy))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_audience_figures_are_broadcast(spark, small_root):
+    plan = _plan(A.monthly_intensity(spark, small_root))
+    assert "BroadcastHashJoin" in plan
