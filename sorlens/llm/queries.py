@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sorlens.llm import bpecount, linededup, packing, quality, simhash, tokens, toxicity
+from sorlens.llm import bpecount, bpesql, imatch, linededup, packing, quality, simhash, tokens, toxicity
 from sorlens.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_TOKENS = 1024
 
 
@@ -50,3 +51,17 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """I-Match fingerprints of every document, compared with those of an edited form and of the next document."""
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return imatch.compare_fingerprints(read_table(spark, root, "documents"), blocks)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with a multilingual rank file, decode it again, and give digests of both."""
+    ranks = tokens.tokenizer_file(BYTE_BPE_RANKS)
+    found = bpesql.encode(read_table(spark, root, "documents"), ranks).withColumn("decoded", bpesql.decode(F.col("ids"), ranks))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
