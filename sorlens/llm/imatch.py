@@ -20,13 +20,13 @@ from sorlens.llm.bpesql import using
 from sorlens.session import materialize
 
 CLASSES = 1 << 18
-SUBSETS = 16
+SUBSETS = 32
 
 
 def terms(text: Column) -> Column:
-    """Sorted distinct term classes of a text's words; A-Z count as lower case."""
-    words = F.filter(F.split(F.lower(text), r"[ \t-\r]+"), lambda word: word != "")
-    return F.array_sort(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit(CLASSES - 1)))))
+    """Distinct term classes of a text's words; letters count as lower case."""
+    words = F.array_remove(F.array_distinct(F.split(F.lower(text), r"[ \t-\r]+")), "")
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit(CLASSES - 1))))
 
 
 def lexicon(docs: DataFrame, least_docs: int = 2, most_share: float = 0.02) -> Column:
@@ -40,37 +40,49 @@ def lexicon(docs: DataFrame, least_docs: int = 2, most_share: float = 0.02) -> C
 
 
 def fingerprint(text: Column, kept: Column) -> Column:
-    """Array of SUBSETS hashes of a text. Without any term of the lexicon, all terms of the text count.
+    """Array of SUBSETS hashes of a text, null where it has no term of the subset.
 
-    The lexicon's subsets for one hash are nested, each a random half of the one
-    before. The smallest that still holds a term of the text is taken, and the
-    sorted terms of the text within it are hashed.
+    The lexicon is dealt at random into SUBSETS parts, and each part is halved at
+    random again and again for as long as it holds a term of the text. The sorted
+    distinct terms of the text that are left in a part give its hash. A text
+    without any term of the lexicon is fingerprinted on all its terms.
     """
 
-    def hashes(found: Column) -> Column:
-        def subset(k: int) -> Column:
-            # How often the lexicon is halved before the term drops out: the leading zeros of a random number.
-            halvings = F.transform(found, lambda t: F.floor(F.log2(F.xxhash64(t, F.lit(k)).bitwiseAND(F.lit((1 << 52) - 1)) + 1)))
-            last = using(halvings, lambda h: using(F.array_min(h), lambda least: F.filter(found, lambda _, i: F.get(h, i) == least)))
-            return F.xxhash64(last)
+    def in_lexicon(term: Column) -> Column:
+        return F.getbit(F.get(kept, F.shiftright(term, 5).cast("int")), term.bitwiseAND(F.lit(31)).cast("int")) == 1
 
-        return F.array(*map(subset, range(SUBSETS)))
+    def placed(term: Column) -> Column:
+        # The part, then how many halvings the term stays for: the leading zeros of a random number.
+        number = F.xxhash64(term, F.lit("subset"))
+        left = F.log2(F.shiftrightunsigned(number, 16) + 1).cast("long")
+        return F.struct((number.bitwiseAND(F.lit(SUBSETS - 1)) * 64 + left).alias("place"), term.alias("term"))
+
+    def hashes(terms: Column) -> Column:
+        last = F.array_sort(F.array_distinct(terms["place"]))
+        last = using(last, lambda p: F.filter(p, lambda x, i: (i == 0) | (F.shiftright(x, 6) != F.shiftright(F.get(p, i - 1), 6))))
+        within = using(last, lambda p: F.array_sort(F.filter(terms, lambda t: F.array_contains(p, t["place"]))))
+
+        def digest(chosen: Column) -> Column:
+            return F.when(F.size(chosen) > 0, F.xxhash64(chosen))
+
+        parts = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
+        return using(within, lambda w: F.transform(parts, lambda k: using(F.filter(w, lambda t: F.shiftright(t["place"], 6) == k), digest)))
 
     def chosen(every: Column) -> Column:
-        band = F.filter(every, lambda t: F.getbit(F.get(kept, F.shiftright(t, 5).cast("int")), t.bitwiseAND(F.lit(31)).cast("int")) == 1)
-        return using(using(band, lambda b: F.when(F.size(b) > 0, b).otherwise(every)), hashes)
+        return using(F.filter(every, in_lexicon), lambda band: F.transform(F.when(F.size(band) > 0, band).otherwise(every), placed))
 
-    return using(terms(text), chosen)
+    return using(using(terms(text), chosen), hashes)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal hashes of two fingerprints, from 0 to 1."""
-    return F.aggregate(F.zip_with(one, other, lambda a, b: (a == b).cast("double")), F.lit(0.0), lambda s, x: s + x) / SUBSETS
+    """Share of equal hashes among the subsets that either text has terms of, from 0 to 1; 1 if there are none."""
+    pairs = F.filter(F.arrays_zip(one.alias("a"), other.alias("b")), lambda p: p["a"].isNotNull() | p["b"].isNotNull())
+    return using(pairs, lambda p: F.when(F.size(p) == 0, 1.0).otherwise(F.size(F.filter(p, lambda x: x["a"] == x["b"])) / F.size(p)))
 
 
 def as_text(found: Column) -> Column:
-    """A fingerprint as one string of hexadecimal digits."""
-    return F.array_join(F.transform(found, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    """A fingerprint as one string: hexadecimal hashes, and a dash for a subset without terms."""
+    return F.array_join(F.transform(found, lambda h: F.coalesce(F.lower(F.lpad(F.hex(h), 16, "0")), F.lit("-"))), "")
 
 
 def with_following(docs: DataFrame, columns: list[str], blocks: int) -> DataFrame:

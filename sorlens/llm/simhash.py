@@ -108,7 +108,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = 2) -> D
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
     found = components(near_links(distinct.where("node is not null"), max_bits))
     named = distinct.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    # Written first, so that the join can split a fingerprint that many rows share.
+    return marked.join(materialize(named, "named"), "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = 2) -> DataFrame:
