@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from sorlens.llm.arrow import pieces, texts
-from sorlens.llm.tokens import split_before_words
+from sorlens.llm.tokens import Remembered, split_before_words
 
 # How byte-level BPE cuts a text before merging: contractions, letters, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,10 +58,11 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return size - merges
 
 
-class WordCounter(dict):
-    """Number of tokens of each word with a space in front; at most ``remembered`` words are held at a time."""
+class WordCounter(Remembered):
+    """Number of tokens of each word with a space in front."""
 
-    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer: str, limit: int = 1_000_000):
+        super().__init__(limit)
         file = json.loads(tokenizer)
         pairs = (tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in file["model"]["merges"])
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
@@ -69,7 +70,6 @@ class WordCounter(dict):
         self.pattern = regex.compile(PATTERN)
         whole = sorted((t["content"] for t in file["added_tokens"]), key=len, reverse=True)
         self.whole = re.compile("|".join(map(re.escape, whole))) if whole else None
-        self.remembered = remembered
 
     def count(self, text: str) -> int:
         """Tokens of ``text``; the file's added tokens count as one each wherever they stand."""
@@ -77,11 +77,8 @@ class WordCounter(dict):
             return len(found) + sum(map(self.count, self.whole.split(text)))
         return sum(merged_length([self.symbols[b] for b in part.encode()], self.ranks) for part in self.pattern.findall(text))
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.remembered:
-            self.clear()
-        self[word] = found = self.count(" " + word)
-        return found
+    def compute(self, word: str) -> int:
+        return self.count(" " + word)
 
     def total(self, text: str) -> int:
         first, *rest = split_before_words(text)

@@ -90,7 +90,7 @@ def with_following(docs: DataFrame, columns: list[str], blocks: int) -> DataFram
 
     The first document follows the last. Documents are split into about ``blocks``
     ranges of doc_id, so that no task orders the whole table; only the first
-    document of each range is looked up across ranges. Rows without a doc_id come last.
+    document of each range, one row each, is broadcast. Rows without a doc_id come last.
     """
     cuts = F.percentile_approx("doc_id", [k / blocks for k in range(1, blocks)] or [0.5], 10_000)
     bounds = F.lit(json.dumps(sorted(set(docs.agg(cuts).first()[0] or []))))
@@ -98,15 +98,15 @@ def with_following(docs: DataFrame, columns: list[str], blocks: int) -> DataFram
     order = [F.desc_nulls_last("doc_id"), F.desc("text")]
     in_block = Window.partitionBy("block").orderBy(*order)
     rows = docs.withColumn("block", block)
-    placed = rows.select("*", F.row_number().over(in_block).alias("place"), F.lead(F.struct(*columns)).over(in_block).alias("next"))
-    placed = materialize(placed, "following")
-    # One row a block: what comes first in it, which the last row of the block above needs.
-    first = placed.where("place = 1").select("block", F.struct(*columns).alias("head"))
+    placed = rows.withColumn("next", F.lead(F.struct(*columns)).over(in_block))
+    # One document a block: the first in it, which the last row of the block above needs.
+    tops = materialize(docs.select("doc_id").withColumn("block", block).groupBy("block").agg(F.max("doc_id").alias("doc_id")), "block-tops")
+    first = rows.join(F.broadcast(tops.select("doc_id")), "doc_id", "left_semi").groupBy("block").agg(F.max(F.struct("doc_id", *columns)).alias("head"))
     above = Window.orderBy(F.desc("block"))
     top = F.first("head").over(above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    heads = first.select("block", F.coalesce(F.lead("head").over(above), top).alias("head"))
-    joined = placed.join(heads, "block").withColumn("next", F.coalesce("next", "head"))
-    return joined.select(*docs.columns, *[F.col("next")[name].alias(f"next_{name}") for name in columns])
+    heads = materialize(first.select("block", F.coalesce(F.lead("head").over(above), top).alias("head")), "block-heads")
+    joined = placed.join(F.broadcast(heads), "block", "left")
+    return joined.select(*docs.columns, *[F.when(F.col("next").isNotNull(), F.col("next")[name]).otherwise(F.col("head")[name]).alias(f"next_{name}") for name in columns])
 
 
 def compare_fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
@@ -122,7 +122,7 @@ def compare_fingerprints(docs: DataFrame, blocks: int) -> DataFrame:
     marked = docs.withColumn("print", fingerprint(F.col("text"), kept))
     rows = with_following(marked, ["text", "print"], blocks).withColumn("n_chars", F.length("text").cast("long"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("next_text", F.lit(1), third))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third))
     rows = rows.withColumn("edited", edited)
     rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", "next_print", fingerprint(F.col("edited"), kept).alias("edited_print"))
     return rows.select(

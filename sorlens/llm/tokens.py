@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -43,27 +44,50 @@ def split_before_words(text: str) -> list[str]:
     return BEFORE_WORD.split(text) if SPACE_RUN.search(text) else text.split(" ")
 
 
-class WordEncoder(dict):
+class Remembered(dict):
+    """Values computed for words as they are looked up, of which the recently used ones are kept.
+
+    When ``limit`` words are held, they are set aside and a new collection is
+    begun; words that come up again move over from there. Memory stays bounded,
+    and frequent words are never computed twice.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.aside: dict = {}
+
+    def compute(self, word: str):
+        raise NotImplementedError
+
+    def __missing__(self, word: str):
+        found = self.aside.get(word)
+        if found is None:
+            found = self.compute(word)
+        if len(self) >= self.limit:
+            self.aside = dict(self)
+            self.clear()
+        self[word] = found
+        return found
+
+
+class WordEncoder(Remembered):
     """Encodes texts with the tokenizers library, remembering the ids of repeated words.
 
     Maps a word to the ids of the word with a space in front, as little-endian
-    32-bit integers. At most ``remembered`` words are held at a time.
+    32-bit integers.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 400_000):
+    def __init__(self, tokenizer: str, limit: int = 700_000):
         from tokenizers import Tokenizer
 
+        super().__init__(limit)
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.remembered = remembered
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.remembered:
-            self.clear()
-        self[word] = found = self.ids(" " + word)
-        return found
+    def compute(self, word: str) -> bytes:
+        return self.ids(" " + word)
 
     def encode(self, text: str) -> bytes:
         first, *rest = split_before_words(text)
