@@ -74,8 +74,8 @@ def month_start(c: ColumnOrName = "application_date") -> Column:
     return F.trunc(as_day(c), "month")
 
 
-# A date text is 'YYYY-MM-DD', optionally followed by ' HH:MM:SS'.
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# A date text is 'YYYY-MM-DD', optionally followed by ' HH:MM:SS' with a possible time of day, and nothing else.
+DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def parse_day_text(c: ColumnOrName) -> Column:

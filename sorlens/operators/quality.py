@@ -28,9 +28,6 @@ from sorlens.operators.lookup import bounded_broadcast
 from sorlens.session import materialize
 from sorlens.sources.tables import empty_table
 
-# Texts longer than this are compared by digest when counting distinct values.
-DIGEST_MIN_LENGTH = 64
-
 # Relative standard deviation of estimated distinct counts.
 APPROX_RSD = 0.02
 

@@ -8,16 +8,14 @@ broadcast of the taxonomy, so the decisions are never shuffled for it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sorlens.functions import as_day, canonical_platform, percent_of
-from sorlens.operators.lookup import bounded_broadcast, require_unique, row_count_at_most
-
-# Bound on anomaly rules turned into per-rule counting expressions.
-MAX_RULES = 1_000
+from sorlens.operators.lookup import bounded_broadcast, require_unique
 
 
 def checked_taxonomy(taxonomy: DataFrame) -> DataFrame:
@@ -135,35 +133,17 @@ def taxonomy_usage(taxonomy: DataFrame, decisions: DataFrame, first: str, second
 def version_anomalies(decisions: DataFrame, rules: DataFrame) -> DataFrame:
     """Per platform and rule: rows whose label occurs in the version the rule flags.
 
-    Every platform gets a row for every rule, 0 when nothing matches. The rules
-    form a small parameter table (size checked); each becomes one counting
-    expression of a single aggregation by platform, so the decisions are
-    scanned once and no platform-by-rule product is joined.
+    Every platform gets a row for every rule, 0 when nothing matches. Decisions
+    are counted once per platform, label and version; the rules, a parameter
+    table of any length, are then laid out per platform and joined to the counts.
     """
-    distinct_rules = rules.select("category", "api_version").dropDuplicates()
-    if not row_count_at_most(distinct_rules, MAX_RULES):
-        raise ValueError(f"more than {MAX_RULES} anomaly rules")
-    pairs = sorted((r["category"], r["api_version"]) for r in distinct_rules.collect())
-    by_platform = decisions.groupBy(canonical_platform().alias("platform_name"))
-    if not pairs:
-        return by_platform.agg(F.count(F.lit(1))).limit(0).select(
-            "platform_name",
-            F.lit(None).cast("string").alias("category"),
-            F.lit(None).cast("string").alias("api_version"),
-            F.lit(0).cast("bigint").alias("record_count"),
-        )
-    counts = [
-        F.count_if((F.col("category") == F.lit(cat)) & (F.col("api_version") == F.lit(ver))).alias(f"_r{i}")
-        for i, (cat, ver) in enumerate(pairs)
-    ]
-    agg = by_platform.agg(*counts)
-    cells = F.array(
-        *[
-            F.struct(F.lit(cat).alias("category"), F.lit(ver).alias("api_version"), F.col(f"_r{i}").alias("record_count"))
-            for i, (cat, ver) in enumerate(pairs)
-        ]
-    )
-    return agg.select("platform_name", F.inline(cells))
+    keys = ["platform_name", "category", "api_version"]
+    counts = decisions.groupBy(canonical_platform().alias("platform_name"), "category", "api_version").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sorted((r["category"], r["api_version"]) for r in rules.select("category", "api_version").distinct().collect())
+    cells = F.lit(json.dumps([{"category": category, "api_version": version} for category, version in pairs]))
+    listed = F.inline(F.from_json(cells, "array<struct<category string, api_version string>>"))
+    every = counts.select("platform_name").distinct().select("platform_name", listed)
+    return every.join(counts, keys, "left").select(*keys, F.coalesce("n", F.lit(0)).alias("record_count"))
 
 
 def super_clusters(taxonomy: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from sorlens.operators import narrowing as N
 from sorlens.operators.lookup import bounded_broadcast
 from sorlens.session import new_run_dir
 from sorlens.sources import sinks
-from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, empty_table, read_table, spread_scan
+from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, empty_table, read_table
 
 LEDGER = "_ledger"
 DATA = "data"
@@ -37,6 +37,10 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RAW_ROWS)
 
 
+# Narrowed rows: the working columns, and the platform and day folders that they lie in.
+NARROWED_SCHEMA = ", ".join(f"{c} {'timestamp_ntz' if c == 'application_date' else 'string'}" for c in defaults.WORKING_COLUMNS) + ", platform_slug string, dump_day date"
+
+
 def committed_files(spark: SparkSession, out_root: str) -> DataFrame:
     """Source files that committed runs under ``out_root`` already handled."""
     ledger = os.path.join(out_root, LEDGER)
@@ -56,8 +60,8 @@ def read_narrowed(spark: SparkSession, out_root: str) -> DataFrame:
     runs = [r["run_id"] for r in committed_files(spark, out_root).select("run_id").distinct().collect()]
     paths = [p for p in (os.path.join(out_root, DATA, f"run={r}") for r in runs) if sinks.path_exists(spark, p)]
     if not paths:
-        return empty_table(spark, ", ".join(f"{c} string" for c in defaults.WORKING_COLUMNS))
-    return spark.read.option("basePath", os.path.join(out_root, DATA)).parquet(*paths)
+        return empty_table(spark, NARROWED_SCHEMA)
+    return spark.read.schema(NARROWED_SCHEMA).option("basePath", os.path.join(out_root, DATA)).parquet(*paths).drop("run")
 
 
 def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_root: str, subset: bool = False) -> DataFrame:
@@ -68,12 +72,12 @@ def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_roo
     """
     run_id = uuid.uuid4().hex[:12]
     with_status = N.file_status(files)
-    rows = spread_scan(rows, by=("dump_file",))
     if subset:
         wanted = bounded_broadcast(files.select(F.col("file_path").alias("dump_file")), N.MAX_BROADCAST_FILES)
         rows = rows.join(wanted, "dump_file", "left_semi")
     with_status = with_status.persist()
     data = N.narrowed_rows(rows, with_status)
+    data = data.hint("rebalance", F.col("platform_slug"), F.col("dump_day"))
     data.write.mode("errorifexists").partitionBy("platform_slug", "dump_day").parquet(
         os.path.join(out_root, DATA, f"run={run_id}")
     )
@@ -90,13 +94,16 @@ def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_roo
 def resume_narrowing(spark: SparkSession, files: DataFrame, rows: DataFrame, out_root: str) -> DataFrame:
     """Handle only files without committed output; the others are ``skipped_exists``.
 
-    Returns one manifest row per listed file. A rerun on the same ``out_root``
-    finds every processed or already-reduced file committed and writes nothing
-    new for them; files with missing columns stay errors.
+    Returns one manifest row per listed file. When only files with missing
+    columns are left, they stay errors, and neither is a row read nor a file written.
     """
     done = committed_files(spark, out_root).select(F.col("source_file").alias("file_path")).distinct()
     pending = files.join(done, "file_path", "left_anti")
     skipped = N.skipped_exists_manifest(files.join(done, "file_path", "left_semi"))
+    failing = N.file_status(pending).where(F.col("status").startswith("error_"))
+    if failing.count() == pending.count():
+        none = empty_table(spark, "dump_file string, file_rows bigint")
+        return skipped.unionByName(N.manifest(failing, none))
     handled = narrow_files(spark, pending, rows, out_root, subset=True)
     return skipped.unionByName(handled)
 
@@ -150,7 +157,10 @@ def narrow_dump_subset(
 ) -> DataFrame:
     """Capped trial run: only day folders with a prefix, then the first files by path."""
     files = N.subset_files(_files(spark, root), day_prefix, max_parts)
-    return narrow_files(spark, files, _rows(spark, root), new_run_dir(spark, "narrowed_subset"), subset=True)
+    rows = _rows(spark, root)
+    if max_parts:  # at most that many paths, so that the scan itself skips all other files
+        rows = rows.where(F.col("dump_file").isin([r["file_path"] for r in files.select("file_path").collect()]))
+    return narrow_files(spark, files, rows, new_run_dir(spark, "narrowed_subset"), subset=True)
 
 
 NARROW_DUMP_SUBSET_SQL = f"""

@@ -230,8 +230,3 @@ SELECT category,
        first_rows, second_rows
 FROM c
 """
-
-
-def write_category_reference(spark: SparkSession, root: str) -> str:
-    """Write the category documentation as a headed CSV report; returns its folder."""
-    return sinks.write_result_csv(category_documentation(spark, root), new_run_dir(spark, "category_reference"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sorlens import defaults
@@ -27,7 +27,6 @@ from sorlens.sources.tables import (
     RAW_ROWS,
     TAXONOMY,
     read_table,
-    spread_scan,
 )
 
 RAW_COLUMNS = [f.name for f in RAW_ROWS_SCHEMA.fields]
@@ -91,9 +90,14 @@ def _null_report_sql(source: str, columns: list[str]) -> str:
     )
 
 
+def _position(columns) -> Column:
+    """Place of the name in ``column`` among ``columns``, to sort a report in table order."""
+    return F.array_position(F.array(*map(F.lit, columns)), F.col("column"))
+
+
 def null_report(spark: SparkSession, root: str) -> DataFrame:
     """Null counts and shares of every raw dump column, per platform."""
-    return Q.null_report(_raw(spark, root)).orderBy("platform_name")
+    return Q.null_report(_raw(spark, root)).orderBy("platform_name", _position(RAW_COLUMNS))
 
 
 NULL_REPORT_SQL = _null_report_sql("SELECT * FROM dump_rows", RAW_COLUMNS)
@@ -103,7 +107,7 @@ def filtered_null_report(spark: SparkSession, root: str) -> DataFrame:
     """The null report of the nine working columns after the territory and date filters."""
     raw = _raw(spark, root)
     kept = prepare.filter_date_range(prepare.filter_territory(raw))
-    return Q.null_report(kept, list(defaults.WORKING_COLUMNS)).orderBy("platform_name")
+    return Q.null_report(kept, list(defaults.WORKING_COLUMNS)).orderBy("platform_name", _position(defaults.WORKING_COLUMNS))
 
 
 FILTERED_NULL_REPORT_SQL = _null_report_sql(
@@ -115,7 +119,7 @@ FILTERED_NULL_REPORT_SQL = _null_report_sql(
 
 def screen_working_table(spark: SparkSession, root: str) -> DataFrame:
     """Exact per-platform column screen of the working table, written as a report table."""
-    profile = Q.screen_columns(spread_scan(_decisions(spark, root)), WORKING_TABLE_COLUMNS, exact=True)
+    profile = Q.screen_columns(_decisions(spark, root), WORKING_TABLE_COLUMNS, exact=True)
     path = os.path.join(new_run_dir(spark, "screen"), "profile")
     profile.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy("platform_name", "column")
@@ -143,7 +147,7 @@ SCREEN_WORKING_TABLE_SQL = _screen_sql()
 
 def screen_working_table_approx(spark: SparkSession, root: str) -> DataFrame:
     """The per-platform column screen with estimated distinct counts."""
-    return Q.screen_columns(spread_scan(_decisions(spark, root)), WORKING_TABLE_COLUMNS, exact=False).orderBy(
+    return Q.screen_columns(_decisions(spark, root), WORKING_TABLE_COLUMNS, exact=False).orderBy(
         "platform_name", "column"
     )
 
@@ -155,7 +159,7 @@ def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated ids, whole rows and re-published copies per platform."""
-    return Q.duplicate_audit(spread_scan(_raw(spark, root))).orderBy("platform_name")
+    return Q.duplicate_audit(_raw(spark, root)).orderBy("platform_name")
 
 
 DUPLICATE_AUDIT_SQL = f"""
@@ -190,7 +194,7 @@ def table_shape(spark: SparkSession, root: str) -> DataFrame:
 
 def top_values(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent values of the key raw columns per platform."""
-    return Q.ranked_values(spread_scan(_raw(spark, root)), TOP_VALUE_COLUMNS, TOP_VALUE_RANKS).orderBy(
+    return Q.ranked_values(_raw(spark, root), TOP_VALUE_COLUMNS, TOP_VALUE_RANKS).orderBy(
         "platform_name", "column", "rank"
     )
 
@@ -246,7 +250,7 @@ NULL_EMPTY_PROFILE_SQL = _null_empty_sql()
 
 def constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """Cardinality of every raw column per platform, with the value of single-valued ones."""
-    return Q.constant_columns(spread_scan(_raw(spark, root))).orderBy("platform_name", "column")
+    return Q.constant_columns(_raw(spark, root)).orderBy("platform_name", "column")
 
 
 def _constant_sql() -> str:

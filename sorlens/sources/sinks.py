@@ -11,11 +11,11 @@ untouched. Overwriting a path that is being read would empty it.
 from __future__ import annotations
 
 import os
-import time
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sorlens.session import new_run_dir
@@ -58,13 +58,14 @@ def read_result_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 def write_statements(df: DataFrame, path: str, partition_by: Sequence[str] = ("platform_name", "api_version")) -> str:
     """Write a statement table as Parquet laid out by ``partition_by``.
 
-    No shuffle is added: raw dump files hold one platform each, so a scan task
-    writes into few partition folders, and a hot platform stays spread over
-    all the tasks that read it. ``maxRecordsPerFile`` bounds file sizes.
+    Rows are rebalanced by the same columns first, so each folder gets few files,
+    while a platform that holds most rows is split over several tasks.
+    ``maxRecordsPerFile`` bounds file sizes.
     """
     keys = list(partition_by)
     (
-        df.write.mode("errorifexists")
+        df.hint("rebalance", *map(F.col, keys))
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", 5_000_000)
         .partitionBy(*keys)
         .parquet(path)
@@ -110,25 +111,31 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
+def _markers(spark: SparkSession, table_root: str) -> list[str]:
+    """Names of a table's publication markers, the latest last."""
+    folder = os.path.join(table_root, PUBLISHED)
+    if not path_exists(spark, folder):
+        return []
+    fs, hpath = _hadoop_fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """The published version folder of a versioned table, or None if none is published."""
-    markers = os.path.join(table_root, PUBLISHED)
-    if not path_exists(spark, markers):
-        return None
-    fs, hpath = _hadoop_fs(spark, markers)
-    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    names = _markers(spark, table_root)
     if not names:
         return None
-    return os.path.join(table_root, read_text(spark, os.path.join(markers, names[-1])).strip())
+    return os.path.join(table_root, read_text(spark, os.path.join(table_root, PUBLISHED, names[-1])).strip())
 
 
 def publish(spark: SparkSession, table_root: str, version: str) -> None:
     """Make ``version`` (a folder under ``table_root``) the current one by adding a marker.
 
-    Marker names start with the publication time in nanoseconds, so the latest
-    publication sorts last.
+    Markers are numbered, each one above the greatest so far, so the latest
+    publication sorts last whatever the hosts' clocks say.
     """
-    marker = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    number = max((int(name.split("-")[0]) for name in _markers(spark, table_root)), default=0) + 1
+    marker = f"{number:020d}-{uuid.uuid4().hex[:8]}"
     write_text(spark, os.path.join(table_root, PUBLISHED, marker), version)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import warnings
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +30,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# A narrow scan is spread only if that multiplies its parallel tasks by at least this much.
-SPREAD_GAIN = 4
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with ``schema`` and no rows, built on the JVM side (no Python tasks run)."""
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
-def spread_scan(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``df`` spread over the session's cores when its scan yields fewer tasks.
-
-    A Parquet file written as one large row group is read by one task, so
-    CPU-heavy per-row work after the scan (unpivoting all columns, hashing
-    long texts, writing many output folders) would run on one core. Jobs doing
-    such work call this on their input. Rows are dealt round-robin, or hashed
-    by the ``by`` columns when a task must receive whole groups (for example
-    whole source files, so that each output folder still gets one file). The
-    shuffle is paid only when it buys at least ``SPREAD_GAIN`` times more
-    parallel tasks; a scan over many files keeps most cores busy already, and
-    then ``df`` is returned unchanged, with no shuffle added. Pass a scan or a
-    narrow transformation of one: counting partitions plans ``df``, and a plan
-    with an exchange would have that exchange run first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * SPREAD_GAIN > cores:
-        return df
-    return df.repartition(cores, *by) if by else df.repartition(cores)
-
-
 def scan_statements(spark: SparkSession, paths: list[str], on_missing: str = "error") -> DataFrame:
     """Lazy scan of one or more statement tables as one DataFrame.
 

@@ -85,3 +85,11 @@ def test_drift_class_sizes_cover_every_label(spark, small_root):
     sizes = {r.drift_class: r.labels for r in T.drift_class_sizes(drift).collect()}
     assert sum(sizes.values()) == drift.count()
     assert set(sizes) <= {"both", "v1_only", "v2_only"}
+
+
+def test_version_anomalies_takes_any_number_of_rules(spark):
+    decisions = spark.createDataFrame([("Vidora", "C7", "v1")] * 3 + [("Natter", "C1", "v2")], "platform_name string, category string, api_version string")
+    rules = spark.createDataFrame([(f"C{k}", "v1") for k in range(1_500)], "category string, api_version string")
+    got = T.version_anomalies(decisions, rules)
+    assert got.count() == 3_000
+    assert [tuple(r) for r in got.where("record_count > 0").collect()] == [("Vidora", "C7", "v1", 3)]

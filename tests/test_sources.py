@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from sorlens.sources import dumps
 
 
@@ -63,18 +65,6 @@ def test_audience_table(spark):
     assert got == [("Natter", "2025-01", 0), ("Vidora", "2025-01", 25_700_000), ("Vidora", "2025-02", 26_000_000)]
 
 
-def test_spread_scan_leaves_wide_inputs_alone(spark):
-    from sorlens.sources.tables import spread_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_scan(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    spread = spread_scan(narrow, by=("id",))
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-
-
 def test_empty_table_has_the_schema(spark):
     from sorlens.sources.tables import empty_table
 
@@ -113,3 +103,38 @@ def test_rewrite_never_writes_onto_its_input(spark, small_root):
     path, table = sinks.rewrite_table(spark, source, lambda d: d.where("api_version = 'both'"))
     assert table.count() == spark.read.parquet(source).where("api_version = 'both'").count()
     assert path != source
+
+
+def test_a_platform_with_nearly_all_rows_is_written_by_several_tasks(spark):
+    from sorlens.session import new_run_dir
+    from sorlens.sources import sinks
+
+    name = F.when(F.col("id") % 100 == 0, "Natter").otherwise("Vidora")
+    rows = spark.range(400_000).select(name.alias("platform_name"), F.sha2(F.col("id").cast("string"), 256).alias("uuid"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "2m")
+    try:
+        path = sinks.write_statements(rows, new_run_dir(spark, "hot"), partition_by=["platform_name"])
+    finally:
+        spark.conf.unset(setting)
+    files = spark.read.parquet(path).where("platform_name = 'Vidora'").select(F.input_file_name()).distinct().count()
+    assert files > 2
+
+
+def test_the_newest_publication_wins_whatever_its_marker_time(spark):
+    from sorlens.session import new_run_dir
+    from sorlens.sources import sinks
+
+    root = new_run_dir(spark, "markers")
+    sinks.write_text(spark, f"{root}/{sinks.PUBLISHED}/{9 * 10**18:020d}-later", "old")
+    sinks.publish(spark, root, "new")
+    assert sinks.current_version(spark, root).endswith("/new")
+
+
+def test_day_texts(spark):
+    from sorlens.functions import parse_day_text
+
+    valid = ["2025-03-01", "2025-03-01 00:00:00", "2024-02-29 23:59:59"]
+    invalid = [None, "", "N/A", "2025-02-30", "2025-03-01\n", "2025-03-01 24:00:00", "2025-03-01 99:99:99", "31/12/2025", " 2025-03-01"]
+    rows = spark.createDataFrame([(t,) for t in valid + invalid], "t string")
+    assert [r.d is not None for r in rows.select(parse_day_text("t").alias("d")).collect()] == [True] * 3 + [False] * 9
