@@ -113,8 +113,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(top @ self.logistic[:2] + self.logistic[2], -30, 30)))
 
 
-def fit_words(toxic: list[str], clean: list[str], landmarks: int) -> np.ndarray:
-    """Table of subsequence weights that tells the words ``toxic`` from ``clean``; the bias lies on word beginnings."""
+def fit_words(toxic: list[str], times: list[int], clean: list[str], landmarks: int) -> np.ndarray:
+    """Table of subsequence weights that tells the words ``toxic`` from ``clean``.
+
+    ``times`` says how many texts each toxic word was telling for, and weighs it.
+    """
     half = landmarks // 2
     chosen = list(dict.fromkeys([*toxic[:half], *clean[:half]]))
     codes, _ = encode(chosen)
@@ -130,7 +133,7 @@ def fit_words(toxic: list[str], clean: list[str], landmarks: int) -> np.ndarray:
     codes, begins = encode(words)
     kernel = np.stack([word_scores(codes, vector)[1][: len(words)] for vector in vectors], axis=1)
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    balance = np.where(signs > 0, len(clean) / len(toxic), 1.0)
+    balance = np.concatenate([np.square(times) * (len(clean) / np.square(times).sum()), np.ones(len(clean))])
     found = support_vectors(kernel @ root, signs, weights=balance)
     return (root @ found[:-1]).astype(np.float32) @ vectors
 
@@ -140,9 +143,8 @@ def fit(rows: list[tuple[str, int]], landmarks: int = 192, rounds: int = 3, word
 
     A toxic text does not say which of its sentences are toxic, so each round
     labels them: a toxic text's sentence counts as toxic by its most telling word.
-    The first round takes the words that toxic texts have and clean ones lack;
-    later rounds take what the model itself scores highest, and as examples of
-    clean words those that it mistakes most. With one kind of label only, every
+    These are the words that toxic texts have and clean ones lack. Later rounds
+    add, as examples of clean words, those that the model mistakes most. With one kind of label only, every
     text gets that label's score.
     """
     toxic, clean = ([text for text, label in rows if bool(label) == kind] for kind in (True, False))
@@ -159,14 +161,10 @@ def fit(rows: list[tuple[str, int]], landmarks: int = 192, rounds: int = 3, word
         found = [word for word, _ in telling.most_common(words)]
         if not found:
             return ToxicityModel(np.zeros(TABLE, np.float32), np.array([0.0, 0.0, np.log(len(toxic) / len(clean))]))
-        table = fit_words(found, [*common, *mistaken], landmarks)
-        for number, kind in enumerate(counts):
-            every = list(kind)
-            scores = word_scores(encode(every)[0], table)[1][: len(every)]
-            if number == 0:
-                rank = dict(zip(every, scores))
-            else:
-                mistaken = [every[k] for k in np.argsort(-scores)[:words]]
+        table = fit_words(found, [telling[word] for word in found], [*common, *mistaken], landmarks)
+        every = list(counts[1])
+        scores = word_scores(encode(every)[0], table)[1][: len(every)]
+        mistaken = [every[k] for k in np.argsort(-scores)[:words]]
     top = np.clip(np.vstack([top_two(kind, table) for kind in (toxic, clean)]), -20, 20)
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     found = support_vectors(top, signs, ridge=1.0)
