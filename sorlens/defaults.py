@@ -51,6 +51,10 @@ VERSION_CUTOFF = dt.date(2025, 7, 1)
 BASE_MONTH = "2025-01"
 TARGET_MONTH = "2025-02"
 
+# The election, and the category label of decisions that concern elections.
+ELECTION_DAY = dt.date(2025, 2, 23)
+CIVIC_DISCOURSE = "STATEMENT_CATEGORY_NEGATIVE_EFFECTS_ON_CIVIC_DISCOURSE_OR_ELECTIONS"
+
 # Decisions are normalized per this many monthly active recipients.
 PER_RECIPIENTS = 1_000_000
 

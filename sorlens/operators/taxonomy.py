@@ -197,9 +197,13 @@ def vocabulary_drift(decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.select(*by, "category", "in_v1", "in_v2", drift.alias("drift_class"))
 
 
-def drift_class_sizes(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Labels per drift class (the sizes of the intersection and the two differences)."""
-    return drift.groupBy(*by, "drift_class").agg(F.count(F.lit(1)).alias("labels"))
+def vocabulary_sets(drift: DataFrame) -> DataFrame:
+    """The labels of each drift class with their number; a class without labels has an empty set."""
+    classes = ("both", "v1_only", "v2_only")
+    label = [F.when(F.col("drift_class") == F.lit(name), F.col("category")) for name in classes]
+    sets = drift.agg(*[F.sort_array(F.collect_list(c)).alias(name) for name, c in zip(classes, label)])
+    rows = sets.select(F.inline(F.array(*[F.struct(F.lit(name).alias("drift_class"), F.col(name).alias("labels")) for name in classes])))
+    return rows.select("drift_class", F.size("labels").cast("bigint").alias("label_count"), "labels")
 
 
 def platform_overlap(decisions: DataFrame, first: str, second: str) -> DataFrame:

@@ -199,6 +199,18 @@ FROM decisions WHERE category IS NOT NULL GROUP BY category
 """
 
 
+def vocabulary_set_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Labels used in both schema versions, only in the first, or only in the second: three sets and their sizes."""
+    return T.vocabulary_sets(T.vocabulary_drift(_decisions(spark, root))).orderBy("drift_class")
+
+
+VOCABULARY_SET_SIZES_SQL = f"""
+SELECT drift_class, count(category) AS label_count, coalesce(list_sort(list(category) FILTER (WHERE category IS NOT NULL)), []) AS labels
+FROM (VALUES ('both'), ('v1_only'), ('v2_only')) c(drift_class) LEFT JOIN ({VOCABULARY_DRIFT_SQL}) d USING (drift_class)
+GROUP BY drift_class
+"""
+
+
 def vocabulary_drift_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Every label of each platform classified by the schema versions it occurs in on that platform."""
     return T.vocabulary_drift(_decisions(spark, root), by=("platform_name",)).orderBy(

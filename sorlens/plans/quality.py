@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sorlens import defaults
-from sorlens.operators import prepare
+from sorlens.operators import prepare, validation
 from sorlens.operators import quality as Q
 from sorlens.plans.analysis import PLATFORM_SQL
 from sorlens.schema import RAW_ROWS_SCHEMA, WORKING_TABLE_SCHEMA
-from sorlens.session import new_run_dir
+from sorlens.session import materialize, new_run_dir
 from sorlens.sources.tables import (
     ANOMALY_RULES,
     ARCHIVE_MEMBERS,
@@ -357,3 +357,30 @@ DISTINCT_VALUE_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS position, category
 FROM (SELECT DISTINCT category FROM decisions WHERE category IS NOT NULL ORDER BY category LIMIT 20)
 """
+
+
+def validate_working_table(spark: SparkSession, root: str) -> DataFrame:
+    """Check every working-table row against the data dictionary and the preparation rules.
+
+    Rows that break a rule are written once each, with all rules they break,
+    as a table of their own; the working table is only read. Returns the
+    failing rows per platform and rule.
+    """
+    decisions = _decisions(spark, root)
+    failing = materialize(validation.failing_rows(decisions, read_table(spark, root, TAXONOMY)), "failing_rows")
+    return validation.rule_counts(decisions, failing).orderBy("platform_name", "rule")
+
+
+VALIDATE_WORKING_TABLE_SQL = f"""
+WITH r AS (
+  SELECT {PLATFORM_SQL} AS platform_name,
+         {{'malformed_id': NOT regexp_full_match(uuid, '[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}'),
+          'repeated_id': count(*) OVER (PARTITION BY uuid) > 1,
+          'unknown_category': category IS NOT NULL AND category NOT IN (SELECT original_category FROM taxonomy),
+          'outside_territory': NOT coalesce(contains(territorial_scope, 'DE'), false),
+          'outside_year': year(application_date) <> 2025,
+          'wrong_version': api_version <> CASE WHEN application_date < DATE '2025-07-01' THEN 'v1' ELSE 'v2' END}} AS broken
+  FROM decisions
+), u AS (""" + " UNION ALL ".join(f"SELECT platform_name, '{rule}' AS rule, broken.{rule} AS failed FROM r" for rule in validation.RULES) + """)
+SELECT platform_name, rule, count_if(failed) AS failed_rows, count_if(failed) / count(*) * 100 AS failed_pct FROM u GROUP BY ALL
+"""

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sorlens import defaults
 from sorlens.schema import ARCHIVE_CSV_COLUMNS, ARCHIVE_ROWS_SCHEMA
+from sorlens.sources.files import open_path
 
 # Rows per Arrow batch handed back to Spark.
 BATCH_ROWS = 20_000
@@ -47,17 +48,6 @@ def list_archives(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _open_path(path: str):
-    """Open a file URI for random access (local disk, HDFS or object stores)."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return open(parsed.path, "rb")
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
-
-
 def _relative(path: str, root: str) -> str:
     """``path`` relative to the archive root, with ``/`` separators."""
     full = urlparse(path).path
@@ -112,7 +102,7 @@ def _read_archives(root: str, columns: Sequence[str]):
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 archive = _relative(path, root)
-                with _open_path(path) as handle, zipfile.ZipFile(handle) as outer:
+                with open_path(path) as handle, zipfile.ZipFile(handle) as outer:
                     for member in outer.namelist():
                         if not member.endswith(defaults.CSV_MEMBER_SUFFIXES):
                             continue
@@ -159,7 +149,7 @@ def archive_members(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             paths, names, sizes = [], [], []
             for path in batch.column("path").to_pylist():
-                with _open_path(path) as handle, zipfile.ZipFile(handle) as outer:
+                with open_path(path) as handle, zipfile.ZipFile(handle) as outer:
                     for info in outer.infolist():
                         paths.append(_relative(path, root))
                         names.append(info.filename)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
-import warnings
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sorlens.operators.prepare import tag_platform, union_platforms
+from sorlens.sources.sinks import path_exists
+
 # Tables of the data model, as stored under a data folder.
 RAW_ROWS = "dump_rows"
 DUMP_FILES = "dump_files"
@@ -17,6 +20,7 @@ ARCHIVE_ROWS = "archive_rows"
 ARCHIVE_MEMBERS = "archive_members"
 TAXONOMY = "taxonomy"
 AUDIENCE = "audience"
+AUDIENCE_SECOND_HALF = "audience_h2"
 ANOMALY_RULES = "anomaly_rules"
 
 
@@ -36,27 +40,17 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
-def scan_statements(spark: SparkSession, paths: list[str], on_missing: str = "error") -> DataFrame:
-    """Lazy scan of one or more statement tables as one DataFrame.
+def read_platform_inputs(spark: SparkSession, inputs: Mapping[str, str]) -> DataFrame:
+    """Statement tables given one per platform, ``{platform: path}``, as one table.
 
-    ``on_missing`` is ``"error"`` (raise on a missing input, as the analyses
-    need every platform) or ``"skip"`` (warn and leave the input out, as the
-    counting utilities do). Existence is checked through Spark's file system,
-    so object-store paths work.
+    Every row is tagged with the name of its input. An input that does not
+    exist or has no ``api_version`` column is an error that names it.
     """
-    if on_missing not in ("error", "skip"):
-        raise ValueError(f"on_missing must be 'error' or 'skip', not {on_missing!r}")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    present = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        if hpath.getFileSystem(conf).exists(hpath):
-            present.append(p)
-        elif on_missing == "error":
-            raise FileNotFoundError(p)
-        else:
-            warnings.warn(f"input not found, skipped: {p}", stacklevel=2)
-    if not present:
-        raise FileNotFoundError("none of the statement inputs exists")
-    return spark.read.parquet(*present)
+    missing = [f"{platform} ({path})" for platform, path in inputs.items() if not path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError("missing platform inputs: " + ", ".join(missing))
+    tables = {platform: spark.read.parquet(path) for platform, path in inputs.items()}
+    untagged = [platform for platform, table in tables.items() if "api_version" not in table.columns]
+    if untagged:
+        raise ValueError("platform inputs without api_version: " + ", ".join(untagged))
+    return union_platforms([tag_platform(table, platform) for platform, table in tables.items()])

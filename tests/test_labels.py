@@ -21,6 +21,7 @@ CASES = [
     (L.category_sets_by_version, L.CATEGORY_SETS_BY_VERSION_SQL),
     (L.vocabulary_drift, L.VOCABULARY_DRIFT_SQL),
     (L.platform_overlap, L.PLATFORM_OVERLAP_SQL),
+    (L.vocabulary_set_sizes, L.VOCABULARY_SET_SIZES_SQL),
     (L.vocabulary_drift_by_platform, L.VOCABULARY_DRIFT_BY_PLATFORM_SQL),
 ]
 
@@ -80,11 +81,11 @@ def test_distinct_count_counts_null_as_value(spark):
     assert T.distinct_category_counts(decisions).collect()[0]["unique_categories"] == 3
 
 
-def test_drift_class_sizes_cover_every_label(spark, small_root):
-    drift = L.vocabulary_drift(spark, small_root)
-    sizes = {r.drift_class: r.labels for r in T.drift_class_sizes(drift).collect()}
-    assert sum(sizes.values()) == drift.count()
-    assert set(sizes) <= {"both", "v1_only", "v2_only"}
+def test_every_vocabulary_set_is_listed_even_without_labels(spark):
+    decisions = spark.createDataFrame([("P", "b", "v1"), ("P", "a", "v1"), ("P", None, "v2")], "platform_name string, category string, api_version string")
+    sets = [tuple(r) for r in T.vocabulary_sets(T.vocabulary_drift(decisions)).collect()]
+    assert sets == [("both", 0, []), ("v1_only", 2, ["a", "b"]), ("v2_only", 0, [])]
+    assert T.vocabulary_sets(T.vocabulary_drift(decisions.limit(0))).count() == 3
 
 
 def test_version_anomalies_takes_any_number_of_rules(spark):

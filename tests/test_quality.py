@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from sqlcompare import assert_same_rows, duck_rows
 from sorlens.operators import quality as Q
+from sorlens.operators import validation
 from sorlens.plans import quality as QP
 
 CASES = [
@@ -23,6 +26,7 @@ CASES = [
     (QP.midnight_audit, QP.MIDNIGHT_AUDIT_SQL),
     (QP.numeric_variance, QP.NUMERIC_VARIANCE_SQL),
     (QP.decision_facts_variants, QP.DECISION_FACTS_VARIANTS_SQL),
+    (QP.validate_working_table, QP.VALIDATE_WORKING_TABLE_SQL),
     (QP.distinct_value_preview, QP.DISTINCT_VALUE_PREVIEW_SQL),
 ]
 
@@ -119,3 +123,27 @@ def test_duplicate_audit_keeps_null_positions_apart(spark):
     )
     (row,) = Q.duplicate_audit(df).collect()
     assert (row.total_rows, row.distinct_uuids, row.duplicate_keys, row.duplicate_rows, row.duplicate_content) == (5, 3, 2, 1, 2)
+
+
+def test_a_row_that_breaks_rules_is_listed_once_with_all_of_them(spark):
+    # Made-up decisions: a sound one, one that breaks every rule on its own text, and two copies of an id.
+    good, id2 = "00000000-0000-4000-8000-00000000000a", "00000000-0000-4000-8000-00000000000B"
+    day = dt.datetime(2025, 12, 31, 23, 59)
+    rows = [
+        (good, "known", '["DE"]', day, "v2"),
+        (good[:-1] + "\n", "other", None, dt.datetime(2024, 12, 31), "v2"),
+        (id2, None, "DE,FR", day, "v2"),
+        (id2, "known", "de", day, "v1"),
+    ]
+    names = "uuid string, category string, territorial_scope string, application_date timestamp_ntz, api_version string"
+    decisions = spark.createDataFrame(rows, names).withColumn("platform_name", F.lit("P"))
+    taxonomy = spark.createDataFrame([("known",)], "original_category string")
+    failing = validation.failing_rows(decisions, taxonomy)
+    assert failing.columns == [*decisions.columns, "broken_rules"]
+    assert sorted(r.broken_rules for r in failing.collect()) == [
+        ["malformed_id", "unknown_category", "outside_territory", "outside_year", "wrong_version"],
+        ["repeated_id"],
+        ["repeated_id", "outside_territory", "wrong_version"],
+    ]
+    counts = {r.rule: (r.failed_rows, r.failed_pct) for r in validation.rule_counts(decisions, failing).collect()}
+    assert counts["repeated_id"] == (2, 50.0) and counts["outside_year"] == (1, 25.0) and len(counts) == 6
