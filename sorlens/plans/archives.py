@@ -135,15 +135,20 @@ def chosen_archives(spark: SparkSession, root: str) -> DataFrame:
     return A.sample_archives(_members(spark, root)).orderBy("platform", "archive_path")
 
 
-def archive_members_tree(spark: SparkSession, archive_root: str) -> DataFrame:
-    """The member listing of an archive tree, with the platform of each archive."""
-    return archive_source.archive_members(spark, archive_root).withColumn("platform", A.platform_of())
+def _archives_in(spark: SparkSession, archive_root: str) -> DataFrame:
+    """``archive_path`` and ``platform`` of the archives of a tree, without opening them."""
+    listing = archive_source.list_archives(spark, archive_root)
+    return listing.select(F.substring_index("path", "/", -2).alias("archive_path")).withColumn("platform", A.platform_of())
 
 
 def content_date_audit_tree(spark: SparkSession, archive_root: str) -> DataFrame:
     """The content-date audit read straight from an archive tree."""
     typed = ingest_archive_tree(spark, archive_root)
-    platforms = archive_source.list_archives(spark, archive_root).select(
-        F.element_at(F.split(F.col("path"), "/"), -2).alias("platform")
-    )
-    return A.content_date_audit(typed, platforms).orderBy("platform")
+    return A.content_date_audit(typed, _archives_in(spark, archive_root)).orderBy("platform")
+
+
+def content_date_audit_sampled_tree(spark: SparkSession, archive_root: str) -> DataFrame:
+    """The content-date audit over a repeatable half of a tree's archives; no other archive is opened."""
+    chosen = A.sample_archives(_archives_in(spark, archive_root))
+    typed = A.typed_rows(archive_source.read_archives(spark, archive_root, chosen=chosen))
+    return A.content_date_audit_sampled(typed, chosen).orderBy("platform")

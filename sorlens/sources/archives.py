@@ -7,9 +7,8 @@ Other members (checksums, read-me files, partial downloads) are skipped.
 Spark has no zip reader and an archive cannot be split, so archives are the
 unit of parallelism: the listing is a Spark file source that reads no content,
 the paths are spread over tasks, and each task streams its archives member by
-member through Python's CSV reader (which keeps quoted line breaks intact
-and tells an empty unquoted field, read as null, from a quoted empty text),
-emitting Arrow batches of bounded size. No archive is ever held whole in
+member through Arrow's CSV reader, which keeps quoted line breaks intact and
+tells an empty unquoted field, read as null, from a quoted empty text. No archive is ever held whole in
 memory, so archives larger than memory are fine. Column types are declared,
 never inferred: every CSV field is read as text, and typing happens afterwards
 in Spark.
@@ -17,21 +16,21 @@ in Spark.
 
 from __future__ import annotations
 
-import csv
-import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import IO
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sorlens import defaults
-from sorlens.schema import ARCHIVE_CSV_COLUMNS, ARCHIVE_ROWS_SCHEMA
+from sorlens.schema import ARCHIVE_CSV_COLUMNS
 from sorlens.sources.files import open_path
 
-# Rows per Arrow batch handed back to Spark.
-BATCH_ROWS = 20_000
+# Bytes of CSV text parsed at once; no single record may be longer.
+BLOCK_BYTES = 16 << 20
 
 # Target number of archives per task when spreading the listing.
 ARCHIVES_PER_TASK = 4
@@ -56,85 +55,75 @@ def _relative(path: str, root: str) -> str:
     return full[idx + len(base) :] if idx >= 0 else full.lstrip("/")
 
 
-def _csv_records(stream, columns: Sequence[str]) -> Iterator[list[str | None]]:
-    """Records of one CSV stream as lists of the wanted columns.
+def _csv_batches(stream: IO[bytes], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The wanted columns of one CSV stream as text, in batches.
 
     An empty unquoted field is null and a quoted empty field is an empty
-    string; a column missing from the header gives null.
+    string; a column missing from the header gives null. A record whose number
+    of fields differs from the header's is an error.
     """
-    text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-    reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
-    header = next(reader, None)
-    if header is None:
+    if not stream.peek(1):
         return
-    index = {name: i for i, name in enumerate(header)}
-    picks = [index.get(c) for c in columns]
-    for record in reader:
-        yield [record[i] if i is not None and i < len(record) else None for i in picks]
-
-
-def _member_records(outer: zipfile.ZipFile, member: str, columns: Sequence[str]) -> Iterator[list[str | None]]:
-    """Records of one outer-archive member: a ``.csv.zip`` (all its CSVs in order) or a ``.csv``."""
-    if member.endswith(".csv.zip"):
-        with outer.open(member) as raw, zipfile.ZipFile(raw) as inner:
-            for name in inner.namelist():
-                if name.endswith(".csv"):
-                    with inner.open(name) as f:
-                        yield from _csv_records(f, columns)
-    elif member.endswith(".csv"):
-        with outer.open(member) as f:
-            yield from _csv_records(f, columns)
+    types = dict.fromkeys(columns, pa.string())
+    yield from pacsv.open_csv(
+        stream,
+        pacsv.ReadOptions(block_size=BLOCK_BYTES),
+        pacsv.ParseOptions(newlines_in_values=True),
+        pacsv.ConvertOptions(
+            column_types=types, include_columns=list(columns), include_missing_columns=True,
+            null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False,
+        ),
+    )
 
 
-def _batch(rows: list[list], names: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [pa.array([r[i] for r in rows], type=schema.field(name).type) for i, name in enumerate(names)]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+def _member_batches(outer: zipfile.ZipFile, member: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of one outer-archive member: a ``.csv.zip`` (all its CSVs in order) or a ``.csv``."""
+    with outer.open(member) as raw:
+        if member.endswith(".csv.zip"):
+            with zipfile.ZipFile(raw) as inner:
+                for name in inner.namelist():
+                    if name.endswith(".csv"):
+                        with inner.open(name) as file:
+                            yield from _csv_batches(file, columns)
+        elif member.endswith(".csv"):
+            yield from _csv_batches(raw, columns)
 
 
 def _read_archives(root: str, columns: Sequence[str]):
-    fields = ["archive_path", "member_name", "record_no", *columns]
-    schema = pa.schema(
-        [pa.field("archive_path", pa.string()), pa.field("member_name", pa.string()), pa.field("record_no", pa.int64())]
-        + [pa.field(c, pa.string()) for c in columns]
-    )
+    names = ["archive_path", "member_name", "record_no", *columns]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch.column("path").to_pylist():
-                archive = _relative(path, root)
-                with open_path(path) as handle, zipfile.ZipFile(handle) as outer:
-                    for member in outer.namelist():
-                        if not member.endswith(defaults.CSV_MEMBER_SUFFIXES):
-                            continue
-                        rows: list[list] = []
-                        for record_no, values in enumerate(_member_records(outer, member, columns), start=1):
-                            rows.append([archive, member, record_no, *values])
-                            if len(rows) >= BATCH_ROWS:
-                                yield _batch(rows, fields, schema)
-                                rows = []
-                        if rows:
-                            yield _batch(rows, fields, schema)
+        for path in (path for batch in batches for path in batch.column("path").to_pylist()):
+            archive = _relative(path, root)
+            with open_path(path) as handle, zipfile.ZipFile(handle) as outer:
+                for member in outer.namelist():
+                    before = 0
+                    for rows in _member_batches(outer, member, columns):
+                        size = rows.num_rows
+                        place = [pa.repeat(archive, size), pa.repeat(member, size), pa.array(range(before + 1, before + size + 1), pa.int64())]
+                        yield pa.RecordBatch.from_arrays([*place, *rows.columns], names)
+                        before += size
 
     return read
 
 
-def read_archives(spark: SparkSession, root: str, columns: Sequence[str] = ARCHIVE_CSV_COLUMNS) -> DataFrame:
+def read_archives(
+    spark: SparkSession, root: str, columns: Sequence[str] = ARCHIVE_CSV_COLUMNS, chosen: DataFrame | None = None
+) -> DataFrame:
     """Rows of every CSV inside the archives under ``root``, as text with their position.
 
     Returns ``archive_path`` (relative to ``root``), ``member_name``,
     ``record_no`` (1-based record number within the member) and the wanted
-    CSV columns, all declared as strings.
+    CSV columns, all declared as strings. With ``chosen``, only the archives
+    whose ``archive_path`` it lists are opened.
     """
     listing = list_archives(spark, root).select("path")
-    n_archives = listing.count()
-    tasks = max(1, -(-n_archives // ARCHIVES_PER_TASK))
-    spread = listing.repartition(tasks, "path")
-    out_schema = ARCHIVE_ROWS_SCHEMA if tuple(columns) == tuple(ARCHIVE_CSV_COLUMNS) else None
-    if out_schema is None:
-        out_schema = "archive_path string, member_name string, record_no bigint, " + ", ".join(
-            f"`{c}` string" for c in columns
-        )
-    return spread.mapInArrow(_read_archives(root, list(columns)), out_schema)
+    if chosen is not None:
+        listing = listing.withColumn("archive_path", F.substring_index("path", "/", -2)).join(chosen, "archive_path", "left_semi")
+    tasks = max(1, -(-listing.count() // ARCHIVES_PER_TASK))
+    fields = ", ".join(f"`{c}` string" for c in columns)
+    schema = f"archive_path string, member_name string, record_no bigint, {fields}"
+    return listing.select("path").repartition(tasks, "path").mapInArrow(_read_archives(root, list(columns)), schema)
 
 
 def archive_members(spark: SparkSession, root: str) -> DataFrame:

@@ -117,6 +117,24 @@ def test_zip_round_trip_with_odd_members(spark):
     assert len(members) == 5
 
 
+def test_sampled_audit_opens_only_the_chosen_archives(spark):
+    # Made-up archives with one decision each; those outside the sample are then replaced by bytes that are no archive.
+    root = tempfile.mkdtemp(prefix="archives-")
+    os.makedirs(os.path.join(root, "vidora"))
+    names = [f"vidora/day-{n}.zip" for n in range(4)]
+    for name in names:
+        with zipfile.ZipFile(os.path.join(root, name), "w") as z:
+            z.writestr("part.csv", _csv_bytes([("u", "2025-03-01", "2025-03-01", "DE")]))
+    assert [(r.total, r.equal) for r in AP.content_date_audit_tree(spark, root).collect()] == [(4, 4)]
+    listed = spark.createDataFrame([(name,) for name in names], "archive_path string")
+    chosen = {r.archive_path for r in A.sample_archives(listed).collect()}
+    for name in set(names) - chosen:
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(b"unreadable")
+    audit = AP.content_date_audit_sampled_tree(spark, root).collect()
+    assert [(r.platform, r.archives_total, r.archives_sampled, r.total, r.equal) for r in audit] == [("vidora", 4, 2, 2, 2)]
+
+
 def test_sample_matches_brute_force_ranking(spark):
     # Invented archive listing for the test: one large platform, two small ones, a repeated row.
     paths = [f"bigtube/sor-bigtube-2025-{i:05d}-full-00000.zip" for i in range(5003)]

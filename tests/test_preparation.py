@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcompare import assert_same_rows
+from sorlens import defaults
+from sorlens.operators import funnel, prepare
 from sorlens.plans import dumps as D
 from sorlens.plans import preparation as P
+from sorlens.session import new_run_dir
+from sorlens.sources import dumps as dump_files
 
 CASES = [
     (P.prepare_working_table, P.PREPARE_WORKING_TABLE_SQL),
@@ -35,3 +43,67 @@ def test_matches_sql_small(spark, small_root, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd_root, job, sql):
     assert_same_rows(job(spark, odd_root), odd_root, sql)
+
+
+# Raw rows made up for the tests below: (id, scope, date, platform), two of them copies.
+RAW = [
+    ("a", '["DE"]', dt.datetime(2025, 12, 31, 23, 30), "Vidora"),
+    ("b", "AT,DE", dt.datetime(2025, 6, 30, 12), "Vidora (formerly Clipz)"),
+    ("b", "AT,DE", dt.datetime(2025, 6, 30, 12), "Vidora (formerly Clipz)"),
+    ("c", "DE", dt.datetime(2024, 12, 31, 23, 59), "Vidora"),
+    ("d", "DE", None, "Vidora"),
+    ("e", None, dt.datetime(2025, 3, 1), "Vidora"),
+    ("f", "de", dt.datetime(2025, 3, 1), "Natter"),
+]
+
+
+@pytest.fixture(scope="module")
+def raw(spark):
+    rows = spark.createDataFrame(RAW, "uuid string, territorial_scope string, application_date timestamp_ntz, platform_name string")
+    others = [c for c in defaults.WORKING_COLUMNS if c not in rows.columns]
+    return rows.select("*", *[F.lit(None).cast("string").alias(c) for c in others], F.lit(1).alias("extra"))
+
+
+def test_working_table_keeps_the_last_day_copies_and_one_spelling(raw):
+    table = prepare.prepare_working_table(raw)
+    assert table.columns == list(defaults.WORKING_TABLE_COLUMNS)
+    got = sorted((r.uuid, r.platform_name, r.api_version) for r in table.collect())
+    assert got == [("a", "Vidora", "v2"), ("b", "Vidora", "v1"), ("b", "Vidora", "v1")]
+
+
+def test_a_missing_working_column_is_named(raw):
+    with pytest.raises(ValueError, match="category,content_type"):
+        prepare.prepare_working_table(raw.drop("category", "content_type"))
+    with pytest.raises(ValueError, match="api_version"):
+        prepare.analysis_cohort(raw)
+
+
+def test_funnel_counts_every_stage_of_every_platform(raw):
+    got = sorted((r.platform_name, r.stage_order, r.stage, r.rows_before, r.rows_kept, r.rows_dropped) for r in funnel.filter_funnel(raw).collect())
+    assert got == [
+        ("Natter", 1, "territory", 1, 0, 1), ("Natter", 2, "year", 0, 0, 0), ("Natter", 3, "v1", 0, 0, 0),
+        ("Vidora", 1, "territory", 6, 5, 1), ("Vidora", 2, "year", 5, 3, 2), ("Vidora", 3, "v1", 3, 2, 1),
+    ]
+
+
+def test_dates_outside_the_window_are_told_apart_from_missing_ones(raw):
+    scoped = prepare.filter_territory(raw)
+    assert [tuple(r) for r in funnel.out_of_window_dates(scoped).collect()] == [("Vidora", 5, 1, 0, 1, 40.0)]
+
+
+def test_reconciling_shows_pairs_that_either_side_lacks(raw):
+    expected = funnel.version_counts(prepare.prepare_working_table(raw))
+    actual = funnel.version_counts(prepare.prepare_working_table(raw.where("uuid = 'b'")))
+    got = sorted(tuple(r) for r in funnel.reconcile_counts(expected, actual).collect())
+    assert got == [("Vidora", "v1", 2, 2, True), ("Vidora", "v2", 1, 0, False)]
+
+
+def test_working_table_from_a_tree_leaves_out_files_without_a_working_column(spark, raw):
+    # A made-up tree: one complete file and one that lacks the category.
+    tree = new_run_dir(spark, "tree")
+    folder = os.path.join(tree, "vidora___full", "daily_dumps_chunked")
+    raw.coalesce(1).write.parquet(os.path.join(folder, "sor-vidora-2025-07-01-full"))
+    raw.drop("category").coalesce(1).write.parquet(os.path.join(folder, "sor-vidora-2025-07-02-full"))
+    assert sorted(r.uuid for r in P.working_table_from_tree(spark, tree).collect()) == ["a", "b", "b"]
+    lacking = P.unusable_files(dump_files.file_columns(spark, tree)).collect()
+    assert [("2025-07-02" in r.dump_file, r.missing_columns) for r in lacking] == [(True, "category")]
