@@ -1,9 +1,11 @@
 """I-Match document fingerprints.
 
 A lexicon keeps the terms whose inverse document frequency lies within a band:
-neither so common that all texts share them nor found in one text alone. A
+neither so common that all texts share them nor found in one text alone. Copies of
+a text count as one there, or the words of a much-copied text would seem common. A
 fingerprint is a list of hashes, each of the text's terms within another
-randomised subset of the lexicon, so texts that share most terms share some hashes.
+randomised subset, so texts that share most terms share some hashes. Terms of the
+lexicon are preferred, and the others stand in where a text has few of them.
 
 Terms are words hashed into a fixed number of classes. The lexicon is thus a bit
 set of bounded size, however many words the documents have.
@@ -21,6 +23,11 @@ from sorlens.session import materialize
 
 CLASSES = 1 << 18
 SUBSETS = 32
+# Halvings by which a term of the lexicon outlasts others: it counts eight times as much.
+PREFERENCE = 3
+# Factor and offset of the orders in which terms are drawn to recognise copies.
+ORDERS = [(0x9E3779B1, 77_731), (0x85EBCA6B, 201_329), (0xC2B2AE35, 5_197), (0x27D4EB2F, 130_411), (0x165667B1, 249_989), (0xD3A2646D, 33_617), (0xFD7046C5, 98_321), (0xB55A4F09, 166_021)]
+DRAWN = 4
 
 
 def terms(text: Column) -> Column:
@@ -29,12 +36,38 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit(CLASSES - 1))))
 
 
+def copy_keys(every: Column) -> Column:
+    """Hashes of a few terms drawn in several orders: near copies share most of these keys, other texts hardly any."""
+
+    def key(factor: int, offset: int) -> Column:
+        order = F.transform(every, lambda term: (term * F.lit(factor) + F.lit(offset)).bitwiseAND(F.lit(CLASSES - 1)))
+        return F.xxhash64(F.slice(F.sort_array(order), 1, DRAWN), F.lit(offset))
+
+    return F.array(*[key(*order) for order in ORDERS])
+
+
 def lexicon(docs: DataFrame, least_docs: int = 2, most_share: float = 0.02) -> Column:
-    """Bit set of the terms found in at least ``least_docs`` documents and at most ``most_share`` of them."""
-    found = materialize(docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("docs")), "document-frequencies")
-    most = max(least_docs, int(most_share * docs.count()))
+    """Bit set of the terms found in at least ``least_docs`` documents and at most ``most_share`` of them.
+
+    For the upper limit, a group of near copies counts as one document if it is
+    large enough to matter, which is a quarter of that share.
+    """
+    large = max(1, int(most_share / 4 * docs.count()))
+    keys = docs.select(F.explode(using(terms(F.col("text")), copy_keys)).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
+    copied = [row["key"] for row in keys.where(F.col("docs") > large).select("key").collect()]  # at most 4 / most_share for each order
+
+    def marked(every: Column) -> Column:
+        group = F.get(F.filter(copy_keys(every), lambda key: key.isin(copied)), 0) if copied else F.lit(None).cast("long")
+        return F.struct(group.alias("group"), F.concat(F.array(F.lit(-1).cast("long")), every).alias("terms"))  # -1 stands for the document itself
+
+    found = docs.select(using(terms(F.col("text")), marked).alias("doc")).select("doc.group", F.explode("doc.terms").alias("term"))
+    found = found.groupBy("term", "group").agg(F.count(F.lit(1)).alias("docs"))
+    apart = F.sum(F.when(F.col("group").isNull(), F.col("docs")).otherwise(1))
+    found = materialize(found.groupBy("term").agg(F.sum("docs").alias("docs"), apart.alias("apart")), "document-frequencies")
+    total = found.where("term = -1").first()
+    most = max(least_docs, int(most_share * total["apart"])) if total else least_docs
     bits = [0] * (CLASSES // 32)
-    for row in found.where(F.col("docs").between(least_docs, most)).select("term").collect():
+    for row in found.where((F.col("term") >= 0) & (F.col("docs") >= least_docs) & (F.col("apart") <= most)).select("term").collect():
         bits[row["term"] // 32] |= 1 << row["term"] % 32
     return F.from_json(F.lit(json.dumps(bits)), "array<bigint>")
 
@@ -42,10 +75,11 @@ def lexicon(docs: DataFrame, least_docs: int = 2, most_share: float = 0.02) -> C
 def fingerprint(text: Column, kept: Column) -> Column:
     """Array of SUBSETS hashes of a text, null where it has no term of the subset.
 
-    The lexicon is dealt at random into SUBSETS parts, and each part is halved at
+    All terms are dealt at random into SUBSETS parts, and each part is halved at
     random again and again for as long as it holds a term of the text. The sorted
-    distinct terms of the text that are left in a part give its hash. A text
-    without any term of the lexicon is fingerprinted on all its terms.
+    distinct terms of the text that are left in a part give its hash. Terms outside
+    the lexicon drop out PREFERENCE halvings earlier. They thus decide little in
+    most texts, and a text with few terms of the lexicon still resembles its edited form.
     """
 
     def in_lexicon(term: Column) -> Column:
@@ -55,12 +89,13 @@ def fingerprint(text: Column, kept: Column) -> Column:
         # The part, then how many halvings the term stays for: the leading zeros of a random number.
         number = F.xxhash64(term, F.lit("subset"))
         left = F.log2(F.shiftrightunsigned(number, 16) + 1).cast("long")
+        left = left + F.when(in_lexicon(term), 0).otherwise(PREFERENCE)
         return F.struct((number.bitwiseAND(F.lit(SUBSETS - 1)) * 64 + left).alias("place"), term.alias("term"))
 
     def hashes(terms: Column) -> Column:
-        last = F.array_sort(F.array_distinct(terms["place"]))
+        last = F.sort_array(F.array_distinct(terms["place"]))
         last = using(last, lambda p: F.filter(p, lambda x, i: (i == 0) | (F.shiftright(x, 6) != F.shiftright(F.get(p, i - 1), 6))))
-        within = using(last, lambda p: F.array_sort(F.filter(terms, lambda t: F.array_contains(p, t["place"]))))
+        within = using(last, lambda p: F.sort_array(F.filter(terms, lambda t: F.array_contains(p, t["place"]))))
 
         def digest(chosen: Column) -> Column:
             return F.when(F.size(chosen) > 0, F.xxhash64(chosen))
@@ -68,10 +103,7 @@ def fingerprint(text: Column, kept: Column) -> Column:
         parts = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
         return using(within, lambda w: F.transform(parts, lambda k: using(F.filter(w, lambda t: F.shiftright(t["place"], 6) == k), digest)))
 
-    def chosen(every: Column) -> Column:
-        return using(F.filter(every, in_lexicon), lambda band: F.transform(F.when(F.size(band) > 0, band).otherwise(every), placed))
-
-    return using(using(terms(text), chosen), hashes)
+    return using(using(terms(text), lambda every: F.transform(every, placed)), hashes)
 
 
 def likeness(one: Column, other: Column) -> Column:

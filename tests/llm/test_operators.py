@@ -197,6 +197,24 @@ def test_fingerprints(spark):
     assert np.mean([rows[k].near_edited for k in range(120)]) > 3 * np.mean([rows[k].near_next for k in range(1, 120)])
 
 
+def test_fingerprints_of_a_large_group_of_near_copies(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(5_000)]
+    base = rng.sample(words, 200)
+    texts = []
+    for k in range(900):
+        text = list(base) if k % 3 < 2 else rng.sample(words, 200)
+        for place in rng.sample(range(200), 4):
+            text[place] = rng.choice(words)
+        texts.append(" ".join(text))
+    texts += [" ".join(f"only{k}x{n}" for n in range(200)) for k in range(0, 60)]
+    rows = {r.doc_id: r for r in imatch.compare_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()}
+    assert np.mean([rows[k].near_next for k in range(1, 900, 3)]) > 0.7  # two near copies
+    assert np.mean([rows[k].near_edited for k in range(3, 900, 3)]) > 0.3  # a near copy that ends like another text
+    assert np.mean([rows[k].near_next for k in range(3, 900, 3)]) < 0.1
+    assert rows[900].near_edited > 0.1  # words that no other text has, then the end of a near copy
+
+
 def test_byte_pairs_round_trip(spark):
     ranks = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     pairs = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines())}
