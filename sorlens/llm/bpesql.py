@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from sorlens.session import materialize
+
 # White space is Unicode's, so it is spelled out: Java's \s knows only its ASCII part.
 SPACE = r"\t-\r\x{85}\p{Z}"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -74,12 +76,15 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids) of every row, by a rank file's text, without special tokens; null counts as empty.
 
     Every distinct word is merged once in the whole table, then joined back to its
-    places. Rows that repeat a doc_id must repeat its text too; they give one row.
+    places. Rows are told apart by a number of their own, not by doc_id, which may
+    be null or repeated. It is written with the words, since it could differ if computed again.
     """
-    words = docs.select("doc_id", F.posexplode_outer(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("place", "word"))
+    found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("words")), "words")
+    words = rows.select("doc_id", "row", F.posexplode_outer("words").alias("place", "word"))
     distinct = words.select("word").where("word is not null").distinct()
     merged = distinct.select("word", merge_word(F.col("word"), rank_lookup(read_ranks(ranks))).alias("ids"))
-    placed = words.join(merged, "word", "left").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("place", "ids"))).alias("words"))
+    placed = words.join(merged, "word", "left").groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("words"))
     return placed.select("doc_id", F.flatten(F.filter("words.ids", lambda ids: ids.isNotNull())).alias("ids"))
 
 

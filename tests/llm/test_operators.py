@@ -70,7 +70,7 @@ def test_empty_and_odd_tables(spark, docs, byte_bpe):
         found = operator(docs)
         if name.startswith("drop") or name == "lines":
             assert found.columns == docs.columns, name
-        if name in ("tokens", "counts", "near copies", "lines", "quality", "toxicity", "fingerprints"):
+        if name in ("tokens", "counts", "near copies", "lines", "quality", "toxicity", "fingerprints", "byte pairs"):
             assert found.count() == every, name
 
 
@@ -227,6 +227,14 @@ def test_byte_pairs_round_trip(spark):
         assert bytes(row.bytes) == text.encode()
 
 
+def test_byte_pairs_of_rows_that_share_an_id(spark):
+    ranks = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    texts = ["one text", "quite another text", "quite another text", None]
+    coded = bpesql.encode(spark.createDataFrame([(k, t) for k in (None, 7) for t in texts], "doc_id long, text string"), ranks)
+    found = [(r.doc_id, bytes(r.bytes).decode()) for r in coded.withColumn("bytes", bpesql.decode(F.col("ids"), ranks)).collect()]
+    assert sorted(found, key=str) == sorted([(k, t or "") for k in (None, 7) for t in texts], key=str)
+
+
 def test_licences_are_found_and_inherited(spark):
     files = {
         "p/LICENSE": "Copyright the authors\n\nReleased under the MIT License.",
