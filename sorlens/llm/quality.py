@@ -2,7 +2,8 @@
 
 Each text is described by a few counts. For every language and source, a minimum
 covariance determinant estimate finds the centre and spread of the bulk of its
-texts, and texts too far from it by Mahalanobis distance are rejected.
+texts, and texts too far from it by Mahalanobis distance are rejected. Small
+sources are judged by their whole language, and small languages by all texts.
 """
 
 from __future__ import annotations
@@ -141,8 +142,9 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30,
     base_failed: fewer than ``min_words`` words, or over ``max_repeated`` percent
     of them repeated. Of the other texts, those are rejected whose distance from
     the bulk of their language and source is beyond what ``chance`` of normal
-    texts stay within. Sources with fewer than ``min_rows`` texts of a language
-    are judged together, and if these are too few as well, they are kept.
+    texts stay within. Where a source has fewer than ``min_rows`` texts of a
+    language, the bulk is that of the whole language, and where the language has
+    fewer, that of all texts.
     """
     features = feature_columns()
     names = list(features)
@@ -152,15 +154,18 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30,
     counted = materialize(counted.fillna("", ["lang", "source"]), "text-counts")
 
     passed = counted.where("not base_failed")
-    sources = passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("rows"))
-    own = F.when(F.col("rows") >= min_rows, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang")))
-    sources = materialize(sources.withColumn("bulk", own), "sources")
-    enough = sources.groupBy("bulk").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= min_rows).select("bulk")
-    sources = sources.select("lang", "source", "bulk").join(enough, "bulk")
-
-    vectors = passed.join(sources, ["lang", "source"]).select("bulk", *names)
+    sources = materialize(passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("rows")), "source-sizes")
+    languages = sources.groupBy("lang").agg(F.sum("rows").alias("lang_rows"))
+    levels = [F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")]
+    bulk = F.when(F.col("rows") >= min_rows, levels[0]).when(F.col("lang_rows") >= min_rows, levels[1]).otherwise(levels[2])
+    sources = materialize(sources.join(languages, "lang").select("lang", "source", bulk.alias("bulk"), F.array(*levels).alias("levels")), "sources")
+    # A text counts towards each bulk that some source is judged by: its own, its language's and that of all texts.
+    needed = sources.select("bulk").distinct()
+    members = materialize(sources.select("lang", "source", F.explode("levels").alias("bulk")).join(needed, "bulk", "left_semi"), "members")
+
+    vectors = passed.join(members, ["lang", "source"]).select("bulk", *names)
     estimate = minimum_covariance(vectors, names, [floor for _, floor in features.values()])
-    limits = sources.join(estimate, "bulk").drop("bulk")
+    limits = sources.drop("levels").join(estimate, "bulk").drop("bulk")
     far = F.coalesce(_distance(names) > chi_square_limit(chance, len(names) // 2), F.lit(False))
     judged = counted.join(limits, ["lang", "source"], "left").withColumn("kept", ~F.col("base_failed") & ~far)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept")

@@ -175,6 +175,17 @@ def test_quality_rejects_outliers_and_keeps_the_rest(spark):
     assert len(kept) >= 298
 
 
+def test_small_sources_and_languages_are_judged_too(spark):
+    rng = random.Random(9)
+    plain = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(30, 300))) for _ in range(340)]
+    places = [("en", "web")] * 300 + [("en", "small")] * 20 + [("es", "web")] * 20
+    rows = [(k, text, *place) for k, (text, place) in enumerate(zip(plain, places))]
+    rows += [(k, plain[k - 400].replace(" ", " ### ", 40), *place) for k, place in ((400, ("en", "small")), (401, ("es", "web")), (402, ("fr", None)))]
+    kept = {r.doc_id for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert not kept & {400, 401, 402}
+    assert len(kept) >= 336
+
+
 def test_toxicity_on_held_out_documents(spark):
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
     # Texts of quality 0 are junk in this table, and their toxic labels do not follow from the words.
