@@ -35,7 +35,26 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal, Public Domain Dedication."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-3-Clause", "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
 ]
+# Titles of whole licence texts. They outrank notices, which such texts quote as examples.
+TITLES = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+]
+# The opening that BSD licences share: it decides only where no further clause is found.
+OPENINGS = [("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:")]
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*)*)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([-_.].*)?$"
 
 
@@ -56,11 +75,17 @@ def notice_weights(spark: SparkSession, notices: list[tuple[str, str]]) -> DataF
 
 
 def own_licences(files: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
-    """(path, own, likeness) of the files with a line or paragraph at least ``least`` like a notice; the best match counts."""
+    """(path, own, likeness) of the files with a line or paragraph at least ``least`` like a notice; the best match counts.
+
+    An SPDX line is taken at its word, whichever licence it names. Lines without
+    letters and digits separate paragraphs, so those of comments are found too.
+    """
+    first_title, first_opening = len(notices), len(notices) + len(TITLES)
+    notices = [*notices, *TITLES, *OPENINGS]
     weights = materialize(notice_weights(files.sparkSession, notices), "notice-weights")
     known = [row["term"] for row in weights.select("term").orderBy("term").collect()]
     unseen = F.lit(weights.agg(F.max("idf")).first()[0])  # weight of a term that no notice has
-    parts = F.concat(F.split("text", "\n"), F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda part: part.contains("\n")))
+    parts = F.concat(F.split("text", "\n"), F.filter(F.split("text", r"\n[^\p{L}\p{N}]*\n"), lambda part: part.contains("\n")))
     units = files.select("path", F.posexplode(parts).alias("place", "part"))
     # A term outside the notices weighs as much as any, so a part with too many of them can't come near one.
     units = units.withColumn("terms", terms(F.col("part"))).withColumn("shared", F.array_intersect("terms", F.from_json(F.lit(json.dumps(known)), "array<string>")))
@@ -70,8 +95,12 @@ def own_licences(files: DataFrame, notices: list[tuple[str, str]], least: float)
     lengths = F.sum(F.col("idf") * F.col("idf")) + F.first("others") * unseen * unseen
     measured = sized.groupBy("path", "place").agg(F.sqrt(lengths).alias("length"), F.flatten(F.collect_list(F.transform("holders", lambda h: F.struct(h["notice"].alias("notice"), h["licence"].alias("licence"), (h["weight"] * F.col("idf")).alias("product"))))).alias("products"))
     cosines = measured.select("path", "place", "length", F.inline("products")).groupBy("path", "place", "notice", "licence").agg((F.sum("product") / F.first("length")).alias("likeness"))
-    best = F.max(F.struct("likeness", F.negative("notice").alias("order"), "licence"))
-    return cosines.where(F.col("likeness") >= least).groupBy("path").agg(best.alias("best")).select("path", F.col("best.licence").alias("own"), F.col("best.likeness").alias("likeness"))
+    rank = F.when(F.col("notice") >= first_opening, 0).when(F.col("notice") >= first_title, 2).otherwise(1)
+    matches = cosines.where(F.col("likeness") >= least).select("path", rank.alias("rank"), "likeness", F.negative("notice").alias("order"), "licence")
+    spdx = files.select("path", F.lit(3).alias("rank"), F.lit(1.0).alias("likeness"), F.lit(0).alias("order"), F.regexp_extract("text", SPDX, 1).alias("licence"))
+    best = F.max(F.struct("rank", "likeness", "order", "licence"))
+    found = matches.unionByName(spdx.where("licence != ''")).groupBy("path").agg(best.alias("best"))
+    return found.select("path", F.col("best.licence").alias("own"), F.col("best.likeness").alias("likeness"))
 
 
 def scan_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:

@@ -261,6 +261,26 @@ def test_licences_are_found_and_inherited(spark):
     assert found["p/vendor/x/three.c"] == ("GPL-3.0-only", "p/vendor") and found["q/four.c"] == (None, None)
 
 
+def test_licence_texts_and_headers(spark):
+    notices = {licence: text for licence, text in licenses.NOTICES}
+    opening = "Copyright (c) 2020, A. Writer\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+    clauses = "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n"
+    third = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    header = "# A tool.\n# Copyright (C) 2020 A. Writer\n#\n# " + notices["GPL-3.0-or-later"].replace(", ", ",\n# ") + "\n#\n# This program is distributed in the hope that it will be useful.\nimport os"
+    files = {
+        "BSD-2-Clause": opening + clauses,
+        "BSD-3-Clause": opening + clauses + third,
+        "ISC": "ISC License\n\n" + notices["ISC"].replace(", ", ",\n"),
+        "GPL-3.0-or-later": header,
+        "GPL-2.0-or-later": header.replace("version 3", "version 2"),
+        "GPL-3.0-only": "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n" + notices["GPL-3.0-or-later"],
+        "MIT": "// SPDX-License-Identifier: MIT\nint x;",
+        "Zlib OR Apache-2.0": "/* SPDX-License-Identifier: Zlib OR Apache-2.0 */",
+    }
+    rows = licenses.scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r.path: r.own for r in rows} == {licence: licence for licence in files}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, odd_root):
     import corpus_pipeline
 
