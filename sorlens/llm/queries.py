@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sorlens.llm import bpecount, bpesql, imatch, linededup, packing, quality, simhash, tokens, toxicity
+from sorlens.llm import alignment, bpecount, bpesql, filteraudit, imatch, linededup, packing, personal, quality, simhash, tokens, toxicity
 from sorlens.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_BPE = "piece_bpe_32k.model"
 MAX_TOKENS = 1024
 
 
@@ -65,3 +66,20 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     found = bpesql.encode(read_table(spark, root, "documents"), ranks).withColumn("decoded", bpesql.decode(F.col("ids"), ranks))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in every document, and how common the linked pairs are."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), tokens.tokenizer_file(BYTE_BPE), alignment.piece_model(PIECE_BPE))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order of applying them, for each language."""
+    return filteraudit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in every document: counts and a digest of those found by fixed rules, and all of them as text."""
+    found = personal.find_personal_data(read_table(spark, root, "documents"))
+    counts = [personal.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal.written(F.col("base")), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans"))
