@@ -83,6 +83,11 @@ def top_two(found: list[str], table: np.ndarray) -> np.ndarray:
     return np.stack([highest, np.maximum(np.maximum.reduceat(scores, first), -1e3)], axis=1)
 
 
+def blocks(found: list[str], size: int) -> list[list[str]]:
+    """Consecutive parts of at most ``size`` entries, to bound the arrays made from them."""
+    return [found[k : k + size] for k in range(0, len(found), size)]
+
+
 def support_vectors(features: np.ndarray, signs: np.ndarray, ridge: float = 1e-2, weights: np.ndarray | None = None) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton steps; the last weight is the bias."""
     rows = np.hstack([features, np.ones((len(features), 1))])
@@ -113,29 +118,45 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(top @ self.logistic[:2] + self.logistic[2], -30, 30)))
 
 
+def landmark_vector(word: str) -> tuple[np.ndarray, np.ndarray, float]:
+    """The subsequences of one word as table indexes, their weights scaled to length 1, and the length."""
+    patterns = [(weight, index[inside]) for weight, index, inside in subsequences(encode([word])[0])]
+    every = np.concatenate([index for _, index in patterns])
+    index, place = np.unique(every, return_inverse=True)
+    weights = np.bincount(place, np.repeat([weight for weight, _ in patterns], [len(found) for _, found in patterns]), len(index))
+    length = max(float(np.linalg.norm(weights)), 1e-6)
+    return index, (weights / length).astype(np.float32), length
+
+
 def fit_words(toxic: list[str], times: list[int], clean: list[str], landmarks: int) -> np.ndarray:
     """Table of subsequence weights that tells the words ``toxic`` from ``clean``.
 
-    ``times`` says how many texts each toxic word was telling for, and weighs it.
+    ``times`` says how many texts each toxic word was telling for, and weighs it. A
+    landmark has some dozens of subsequences, so its vector is kept as pairs and
+    filled into one dense array when its turn comes.
     """
     half = landmarks // 2
     chosen = list(dict.fromkeys([*toxic[:half], *clean[:half]]))
-    codes, _ = encode(chosen)
-    owner = np.cumsum(codes == 0) - 1
-    vectors = np.zeros((len(chosen) + 1, TABLE), np.float32)
-    for weight, index, inside in subsequences(codes):
-        np.add.at(vectors, (owner[: len(index)][inside], index[inside]), np.float32(weight))
-    vectors = vectors[:-1]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-    values, base = np.linalg.eigh((vectors @ vectors.T).astype(float))
+    vectors = [landmark_vector(word) for word in chosen]
+    words = [*chosen, *toxic, *clean]
+    codes, _ = encode(words)
+    dense = np.zeros(TABLE, np.float32)  # one landmark's vector at a time
+    columns = []
+    for index, weight, _ in vectors:
+        dense[index] = weight
+        columns.append(word_scores(codes, dense)[1][: len(words)])
+        dense[index] = 0
+    kernel = np.stack(columns, axis=1)
+    norms = np.array([length for *_, length in vectors])
+    values, base = np.linalg.eigh((kernel[: len(chosen)] / norms[:, None]).astype(float))
     root = base / np.sqrt(np.maximum(values, 1e-3))  # Nyström map: kernel with the landmarks times this
-    words = [*toxic, *clean]
-    codes, begins = encode(words)
-    kernel = np.stack([word_scores(codes, vector)[1][: len(words)] for vector in vectors], axis=1)
+    kernel = kernel[len(chosen) :]
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     balance = np.concatenate([np.square(times) * (len(clean) / np.square(times).sum()), np.ones(len(clean))])
     found = support_vectors(kernel @ root, signs, weights=balance)
-    return (root @ found[:-1]).astype(np.float32) @ vectors
+    for (index, weight, _), share in zip(vectors, root @ found[:-1]):
+        dense[index] += np.float32(share) * weight
+    return dense
 
 
 def fit(rows: list[tuple[str, int]], landmarks: int = 192, rounds: int = 3, words: int = 6_000) -> ToxicityModel:
@@ -163,9 +184,9 @@ def fit(rows: list[tuple[str, int]], landmarks: int = 192, rounds: int = 3, word
             return ToxicityModel(np.zeros(TABLE, np.float32), np.array([0.0, 0.0, np.log(len(toxic) / len(clean))]))
         table = fit_words(found, [telling[word] for word in found], [*common, *mistaken], landmarks)
         every = list(counts[1])
-        scores = word_scores(encode(every)[0], table)[1][: len(every)]
+        scores = np.concatenate([word_scores(encode(part)[0], table)[1][: len(part)] for part in blocks(every, 20_000)])
         mistaken = [every[k] for k in np.argsort(-scores)[:words]]
-    top = np.clip(np.vstack([top_two(kind, table) for kind in (toxic, clean)]), -20, 20)
+    top = np.clip(np.vstack([top_two(part, table) for kind in (toxic, clean) for part in blocks(kind, 50)]), -20, 20)
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     found = support_vectors(top, signs, ridge=1.0)
     return ToxicityModel(table, 3 * found)
