@@ -147,3 +147,37 @@ def subset_files(files: DataFrame, day_prefix: str | None, max_parts: int | None
 def files_before(files: DataFrame, day: dt.date) -> DataFrame:
     """Listed files whose dump day is before ``day``."""
     return files.where(F.col("dump_day") < F.lit(day))
+
+
+def overview(files: DataFrame) -> DataFrame:
+    """Per platform of a file listing with ``file_rows``: files, bytes, rows, widest and narrowest column lists, days."""
+    width = F.size("column_names")
+    return files.groupBy("platform_slug").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size_bytes").cast("bigint").alias("total_bytes"),
+        F.coalesce(F.sum("file_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.max(width).cast("bigint").alias("max_columns"),
+        F.min(width).cast("bigint").alias("min_columns"),
+        F.count_distinct("dump_day").alias("days"),
+    )
+
+
+def folder_audit(folders: DataFrame, files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per platform and month from ``start`` to ``end``: calendar days, day folders, and how many of them hold files.
+
+    ``folders`` lists the day folders (platform_slug, dump_day) and ``files`` the
+    files with the same columns. Every platform with a folder has a row for every month.
+    """
+    day = ["platform_slug", "dump_day"]
+    per_day = folders.select(*day).distinct().join(files.groupBy(*day).agg(F.count(F.lit(1)).alias("files")), day, "left")
+    every = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
+    calendar = folders.select("platform_slug").distinct().withColumn("dump_day", F.explode(every))
+    joined = calendar.join(per_day.withColumn("folder", F.lit(True)), day, "left")
+    days = joined.groupBy("platform_slug", F.trunc("dump_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("calendar_days"), F.count("folder").alias("day_folders"),
+        F.count("files").alias("non_empty_days"), F.coalesce(F.sum("files"), F.lit(0)).alias("files"),
+    )
+    empty, missing = F.col("day_folders") - F.col("non_empty_days"), F.col("calendar_days") - F.col("day_folders")
+    return days.select(
+        "platform_slug", "month", "calendar_days", "day_folders", "non_empty_days", empty.alias("empty_days"), missing.alias("missing_days"), "files",
+    )

@@ -67,6 +67,17 @@ def ingest_archive_tree(spark: SparkSession, archive_root: str) -> DataFrame:
     return A.typed_rows(archive_source.read_archives(spark, archive_root))
 
 
+def ingest_damaged_tree(spark: SparkSession, archive_root: str, out_root: str) -> DataFrame:
+    """Write the typed rows of a tree to ``records`` and what could not be used to ``rejected``, both under ``out_root``.
+
+    Returns the second table: one row for each rejected record, unreadable member or unreadable archive.
+    """
+    rows, rejected = archive_source.ingest_archives(spark, archive_root)
+    A.typed_rows(rows).write.mode("errorifexists").parquet(os.path.join(out_root, "records"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(out_root, "rejected"))
+    return spark.read.parquet(os.path.join(out_root, "rejected"))
+
+
 def typed_archive_rows(spark: SparkSession, root: str) -> DataFrame:
     """The typed archive-row table from the stored archive rows."""
     return _typed(spark, root)

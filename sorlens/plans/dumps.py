@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sorlens import defaults
 from sorlens.operators import narrowing as N
 from sorlens.operators.lookup import bounded_broadcast
-from sorlens.session import new_run_dir
+from sorlens.session import materialize, new_run_dir
+from sorlens.sources import dumps as dump_source
 from sorlens.sources import sinks
 from sorlens.sources.tables import DUMP_FILES, RAW_ROWS, empty_table, read_table
 
@@ -64,11 +65,14 @@ def read_narrowed(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(NARROWED_SCHEMA).option("basePath", os.path.join(out_root, DATA)).parquet(*paths).drop("run")
 
 
-def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_root: str, subset: bool = False) -> DataFrame:
+def narrow_files(
+    spark: SparkSession, files: DataFrame, rows: DataFrame, out_root: str, subset: bool = False, counts: DataFrame | None = None
+) -> DataFrame:
     """Narrow the listed files and return their manifest (as written to CSV).
 
     ``subset`` restricts the row scan to the listed files first, for capped
-    trial runs over a few files of a large tree.
+    trial runs over a few files of a large tree. ``counts`` gives the rows of
+    each file (dump_file, file_rows) if they are known; otherwise they are counted.
     """
     run_id = uuid.uuid4().hex[:12]
     with_status = N.file_status(files)
@@ -81,7 +85,7 @@ def narrow_files(spark: SparkSession, files: DataFrame, rows: DataFrame, out_roo
     data.write.mode("errorifexists").partitionBy("platform_slug", "dump_day").parquet(
         os.path.join(out_root, DATA, f"run={run_id}")
     )
-    manifest = N.manifest(with_status, N.rows_per_file(rows))
+    manifest = N.manifest(with_status, N.rows_per_file(rows) if counts is None else counts)
     manifest_path = os.path.join(out_root, MANIFESTS, f"run-{run_id}")
     sinks.write_result_csv(manifest.orderBy("source_file"), manifest_path, single_file=False)
     written = sinks.read_result_csv(spark, manifest_path, N.MANIFEST_SCHEMA)
@@ -134,6 +138,16 @@ FROM s LEFT JOIN c ON s.file_path = c.dump_file
 """
 
 
+def narrow_dump_tree(spark: SparkSession, tree: str, out_root: str) -> DataFrame:
+    """Narrow the files of a dump tree on disk into ``out_root``; return the manifest.
+
+    Row counts come from the files' footers. The source files are only read.
+    """
+    files = materialize(dump_source.file_facts(spark, tree), "tree-files")
+    counts = files.select(F.col("file_path").alias("dump_file"), "file_rows")
+    return narrow_files(spark, files.drop("file_rows"), dump_source.scan_daily_dumps(spark, tree), out_root, counts=counts)
+
+
 def narrow_dumps_dry_run(spark: SparkSession, root: str) -> DataFrame:
     """List every file a narrowing run would handle; write only the manifest."""
     manifest = N.dry_run_manifest(_files(spark, root)).orderBy("source_file")
@@ -227,20 +241,12 @@ def raw_dataset_overview(spark: SparkSession, root: str) -> DataFrame:
     """Per platform: files, bytes, rows, widest and narrowest column lists, days."""
     files = _files(spark, root)
     counts = N.rows_per_file(_rows(spark, root))
-    per_file = files.join(counts, files["file_path"] == counts["dump_file"], "left")
-    width = F.size("column_names")
-    return (
-        per_file.groupBy("platform_slug")
-        .agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum("size_bytes").cast("bigint").alias("total_bytes"),
-            F.coalesce(F.sum("file_rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.max(width).cast("bigint").alias("max_columns"),
-            F.min(width).cast("bigint").alias("min_columns"),
-            F.count_distinct("dump_day").alias("days"),
-        )
-        .orderBy("platform_slug")
-    )
+    return N.overview(files.join(counts, files["file_path"] == counts["dump_file"], "left")).orderBy("platform_slug")
+
+
+def dump_tree_overview(spark: SparkSession, tree: str) -> DataFrame:
+    """The overview of a dump tree on disk, from its listing and the files' footers alone."""
+    return N.overview(dump_source.file_facts(spark, tree)).orderBy("platform_slug")
 
 
 RAW_DATASET_OVERVIEW_SQL = """
@@ -253,6 +259,14 @@ FROM dump_files f LEFT JOIN c ON f.file_path = c.dump_file GROUP BY platform_slu
 """
 
 
+def dump_folder_audit(
+    spark: SparkSession, tree: str, start: dt.date = defaults.WINDOW_START, end: dt.date = defaults.WINDOW_END
+) -> DataFrame:
+    """Day folders of a dump tree per platform and month: with files, empty, and missing altogether."""
+    files = dump_source.list_tree_files(spark, tree)
+    return N.folder_audit(dump_source.list_day_folders(spark, tree), files, start, end).orderBy("platform_slug", "month")
+
+
 def schema_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per platform, raw columns that some of its files lack, with file counts."""
     raw_columns = [c for c in _rows(spark, root).columns if c != "dump_file"]

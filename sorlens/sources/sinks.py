@@ -85,6 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern on Spark's file system."""
+    fs, hpath = _hadoop_fs(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(hpath) or [])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file through Spark's file system; an existing file is an error."""
     fs, hpath = _hadoop_fs(spark, path)
@@ -120,23 +126,42 @@ def _markers(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def latest_number(spark: SparkSession, table_root: str) -> int:
+    """Number of a table's latest publication, 0 if there is none."""
+    return max((int(name.split("-")[0]) for name in _markers(spark, table_root)), default=0)
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The published version folder of a versioned table, or None if none is published."""
-    names = _markers(spark, table_root)
-    if not names:
-        return None
-    return os.path.join(table_root, read_text(spark, os.path.join(table_root, PUBLISHED, names[-1])).strip())
+    """The published version folder of a versioned table, or None if none is published.
 
+    A marker without content was left by a publisher that stopped while writing it, and counts for nothing.
+    """
+    for name in reversed(_markers(spark, table_root)):
+        version = read_text(spark, os.path.join(table_root, PUBLISHED, name)).strip()
+        if version:
+            return os.path.join(table_root, version)
+    return None
 
-def publish(spark: SparkSession, table_root: str, version: str) -> None:
+
+class PublishedMeanwhile(RuntimeError):
+    """Another publisher was first, so this version does not build on the current one."""
+
+
+def publish(spark: SparkSession, table_root: str, version: str, after: int | None = None) -> None:
     """Make ``version`` (a folder under ``table_root``) the current one by adding a marker.
 
-    Markers are numbered, each one above the greatest so far, so the latest
-    publication sorts last whatever the hosts' clocks say.
+    Markers are numbered. ``after`` is the number of the publication that the
+    version builds on, by default the latest. The version claims the next number by
+    creating its marker, which fails if another publisher has it already.
     """
-    number = max((int(name.split("-")[0]) for name in _markers(spark, table_root)), default=0) + 1
-    marker = f"{number:020d}-{uuid.uuid4().hex[:8]}"
-    write_text(spark, os.path.join(table_root, PUBLISHED, marker), version)
+    number = (latest_number(spark, table_root) if after is None else after) + 1
+    marker = os.path.join(table_root, PUBLISHED, f"{number:020d}")
+    try:
+        write_text(spark, marker, version)
+    except Exception as error:
+        if path_exists(spark, marker):
+            raise PublishedMeanwhile(f"{table_root} already has a publication {number}; start again from it") from error
+        raise
 
 
 def publish_version(
@@ -145,19 +170,23 @@ def publish_version(
     table_root: str,
     write: Callable[[DataFrame, str], object],
     check: Callable[[str], None] | None = None,
+    after: int | None = None,
 ) -> str:
     """Write ``df`` as a new version of ``table_root`` and publish it when it checks out.
 
     ``write(df, path)`` writes the data; ``check(path)`` may raise to refuse
     publishing. The marker is added only after both succeed, so the previous
-    version stays the current one on any failure.
+    version stays the current one on any failure. ``after`` is the publication
+    that ``df`` was made from, by default the latest one as writing begins; if
+    another version is published before this one, :class:`PublishedMeanwhile` is raised.
     """
+    started = latest_number(spark, table_root) if after is None else after
     version = f"v-{uuid.uuid4().hex[:12]}"
     path = os.path.join(table_root, version)
     write(df, path)
     if check is not None:
         check(path)
-    publish(spark, table_root, version)
+    publish(spark, table_root, version, started)
     return path
 
 

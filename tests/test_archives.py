@@ -117,6 +117,30 @@ def test_zip_round_trip_with_odd_members(spark):
     assert len(members) == 5
 
 
+def test_one_archive_is_read_by_several_tasks_and_damage_is_listed(spark, monkeypatch):
+    # Made-up archive with many members: records with too few and too many fields, a cut member, and a file that is no archive.
+    monkeypatch.setattr(reader, "MEMBERS_PER_TASK", 2)
+    monkeypatch.setattr(reader, "BLOCK_BYTES", 64)
+    root = tempfile.mkdtemp(prefix="archives-")
+    os.makedirs(os.path.join(root, "vidora"))
+    header = b"uuid,content_date,application_date,territorial_scope\n"
+    with zipfile.ZipFile(os.path.join(root, "vidora", "day.zip"), "w") as z:
+        for n in range(8):
+            lines = [f"{n}-{k},,,DE\n" if k % 5 else f"{n}-{k},DE\n" if k % 2 else f"{n}-{k},,,DE,more\n" for k in range(1, 31)]
+            packed = _inner_zip("part.csv", header + "".join(lines).encode())
+            z.writestr(f"{n}.csv.zip", packed[: len(packed) // 2] if n == 7 else packed)
+    with open(os.path.join(root, "vidora", "other.zip"), "wb") as f:
+        f.write(b"no archive")
+    rows, rejected = reader.ingest_archives(spark, root)
+    assert len([f for f in rows.inputFiles() if "archive-records" in f]) > 1  # one part a task
+    got = sorted((r.member_name, r.record_no, r.uuid) for r in rows.collect())
+    assert got == sorted((f"{n}.csv.zip", k, f"{n}-{k}") for n in range(7) for k in range(1, 31) if k % 5)
+    listed = [(r.archive_path, r.member_name, r.record_no, r.fields, r.reason) for r in rejected.collect()]
+    want = [("vidora/day.zip", f"{n}.csv.zip", k, *((2, "too_few_fields") if k % 2 else (5, "too_many_fields"))) for n in range(7) for k in range(5, 31, 5)]
+    want += [("vidora/day.zip", "7.csv.zip", None, None, "unreadable_member"), ("vidora/other.zip", None, None, None, "unreadable_archive")]
+    assert sorted(listed, key=str) == sorted(want, key=str)
+
+
 def test_sampled_audit_opens_only_the_chosen_archives(spark):
     # Made-up archives with one decision each; those outside the sample are then replaced by bytes that are no archive.
     root = tempfile.mkdtemp(prefix="archives-")

@@ -105,5 +105,5 @@ def test_working_table_from_a_tree_leaves_out_files_without_a_working_column(spa
     raw.coalesce(1).write.parquet(os.path.join(folder, "sor-vidora-2025-07-01-full"))
     raw.drop("category").coalesce(1).write.parquet(os.path.join(folder, "sor-vidora-2025-07-02-full"))
     assert sorted(r.uuid for r in P.working_table_from_tree(spark, tree).collect()) == ["a", "b", "b"]
-    lacking = P.unusable_files(dump_files.file_columns(spark, tree)).collect()
+    lacking = P.unusable_files(dump_files.file_facts(spark, tree)).collect()
     assert [("2025-07-02" in r.dump_file, r.missing_columns) for r in lacking] == [(True, "category")]

@@ -91,6 +91,26 @@ def test_publishing_adds_versions_and_a_failed_check_keeps_the_old_one(spark):
     assert sinks.current_version(spark, root) == first
     second = sinks.publish_version(spark, spark.range(7), root, write)
     assert sinks.current_version(spark, root) == second
+
+
+def test_a_second_publisher_from_the_same_version_fails(spark):
+    from sorlens.session import new_run_dir
+
+    root = new_run_dir(spark, "versions")
+
+    def write(df, path):
+        df.write.parquet(path)
+
+    sinks.publish_version(spark, spark.range(3), root, write)
+    started = sinks.latest_number(spark, root)
+    first = sinks.publish_version(spark, spark.range(5), root, write, after=started)
+    with pytest.raises(sinks.PublishedMeanwhile):
+        sinks.publish_version(spark, spark.range(7), root, write, after=started)
+    assert sinks.current_version(spark, root) == first
+    sinks.write_text(spark, f"{root}/{sinks.PUBLISHED}/{3:020d}", "")  # as a publisher leaves it that stops while writing
+    assert sinks.current_version(spark, root) == first
+    assert sinks.current_version(spark, root) != sinks.publish_version(spark, spark.range(9), root, write)
+    assert spark.read.parquet(sinks.current_version(spark, root)).count() == 9
     assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 7
 
 
