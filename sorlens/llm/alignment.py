@@ -89,7 +89,7 @@ class Aligner:
     byte for byte maps to None.
     """
 
-    def __init__(self, tokenizer: str, model: bytes, limit: int = 300_000):
+    def __init__(self, tokenizer: str, model: bytes, limit: int = 600_000):
         import sentencepiece
         import tiktoken
 
