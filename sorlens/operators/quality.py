@@ -237,6 +237,10 @@ def screen_columns(df: DataFrame, columns: Sequence[str], exact: bool = True, rs
     aggregation that also yields the null counts and variances. Ten sketches
     side by side in one wide aggregation would be several times slower, as
     each sketch is hundreds of buffer fields wide.
+
+    The exact form counts the copies of each value by its 128-bit identity. Rows,
+    nulls and distinct values all follow from these counts, so the table is read
+    once. Only numeric columns, if there are any, are read again for their variance.
     """
     rows = with_platform(df)
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
@@ -259,20 +263,17 @@ def screen_columns(df: DataFrame, columns: Sequence[str], exact: bool = True, rs
             "_rows", "null_count", est.alias("_est"), "variance",
         )
         return _screen_output(out)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        var = F.var_samp(F.col(c).cast("double")) if c in numeric else F.lit(None).cast("double")
-        aggs.append(var.alias(f"_v{i}"))
-    wide = rows.groupBy("_platform").agg(*aggs)
-    items = [
-        (c, {"dtype": F.lit(df.schema[c].dataType.simpleString()), "null_count": F.col(f"_n{i}"), "variance": F.col(f"_v{i}")})
-        for i, c in enumerate(columns)
-    ]
-    long = wide.select(F.col("_platform").alias("platform_name"), "_rows", F.inline(_cells(items)))
-    counts = exact_distinct_counts(rows, columns).withColumnRenamed("_platform", "platform_name")
-    joined = long.join(counts, ["platform_name", "column"], "inner").withColumnRenamed("distinct_count", "_est")
-    return _screen_output(joined)
+    copies = _unpivot_identities(rows, columns, ["_platform"]).groupBy("_platform", "_col", "h1", "h2").agg(F.count(F.lit(1)).alias("_n"))
+    out = copies.groupBy("_platform", "_col").agg(
+        F.sum("_n").alias("_rows"), F.coalesce(F.sum(F.when(F.col("h1").isNull(), F.col("_n"))), F.lit(0)).alias("null_count"), F.count(F.lit(1)).alias("_est")
+    )
+    out = out.withColumn("column", _column_name(columns)).withColumn("dtype", dtypes[F.col("column")]).withColumnRenamed("_platform", "platform_name")
+    measured = [c for c in columns if c in numeric]
+    if not measured:
+        return _screen_output(out.withColumn("variance", F.lit(None).cast("double")))
+    spread = rows.groupBy(F.col("_platform").alias("platform_name")).agg(*[F.var_samp(F.col(c).cast("double")).alias(f"_v{i}") for i, c in enumerate(measured)])
+    spread = spread.select("platform_name", F.inline(_cells([(c, {"variance": F.col(f"_v{i}")}) for i, c in enumerate(measured)])))
+    return _screen_output(out.join(spread, ["platform_name", "column"], "left"))
 
 
 def key_uniqueness(df: DataFrame, key: str = "uuid", rsd: float = 0.01) -> DataFrame:
@@ -361,16 +362,18 @@ def ranked_values(df: DataFrame, columns: Sequence[str], top: int) -> DataFrame:
 
     Ties are broken by value ascending with null first; null is a value. The
     ranking runs on aggregated (value, count) rows, and Spark limits each
-    window group before its shuffle.
+    window group before its shuffle. Every row is also counted under a column
+    number of -1, which gives the totals without a second scan.
     """
     rows = with_platform(df)
+    every_row = [F.lit(-1), F.lit(None).cast("string")]
     cells = [x for i, c in enumerate(columns) for x in (F.lit(i), _display(df, c, F.col(c)))]
-    long = rows.select("_platform", F.stack(F.lit(len(columns)), *cells).alias("_col", "value"))
+    long = rows.select("_platform", F.stack(F.lit(len(columns) + 1), *every_row, *cells).alias("_col", "value"))
     counts = long.groupBy("_platform", "_col", "value").agg(F.count(F.lit(1)).alias("count"))
-    totals = rows.groupBy("_platform").agg(F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy("_platform", "_col").orderBy(F.desc("count"), F.asc_nulls_first("value"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    joined = ranked.join(totals, "_platform", "inner")
+    total = F.max(F.when(F.col("_col") == -1, F.col("count"))).over(Window.partitionBy("_platform"))
+    joined = ranked.withColumn("_rows", total).where("_col >= 0")
     return joined.select(
         F.col("_platform").alias("platform_name"),
         _column_name(columns).alias("column"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sorlens.functions import canonical_platform, in_window, percent_of, scope_covers, version_tag
 from sorlens.operators.lookup import bounded_broadcast
+from sorlens.session import materialize
 
 UUID_PATTERN = r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
 
@@ -23,10 +24,12 @@ def failing_rows(decisions: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
     ``repeated_id`` marks every row whose id occurs more than once in the table,
     ``unknown_category`` a category that the taxonomy lacks; the other rules
-    look at the row alone. The repeated ids and the taxonomy are broadcast when
+    look at the row alone. The repeated ids are written once, as their size is
+    checked before they are joined. They and the taxonomy are broadcast when
     they are few; otherwise the rows are joined by a shuffle.
     """
     repeated = decisions.groupBy("uuid").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    repeated = materialize(repeated, "repeated-ids")
     known = taxonomy.select(F.col("original_category").alias("category"), F.lit(True).alias("_known")).distinct()
     rows = decisions.join(bounded_broadcast(repeated), "uuid", "left").join(bounded_broadcast(known), "category", "left")
     broken = {

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from sorlens import defaults
 from sorlens.functions import in_window, scope_covers
-from sorlens.operators import comparison, intensity, prepare
+from sorlens.operators import comparison, intensity, prepare, shares
 from sorlens.plans.analysis import COHORT_SQL, MONTHLY_INTENSITY_SQL, PLATFORM_SQL, V1_ROWS_SQL
 from sorlens.plans.analysis import AUTOMATION_RATE_SQL, OTHER_VISIBILITY_SHARE_SQL, TOP_CATEGORY_SQL
+from sorlens.sources import sinks
 from sorlens.sources.dumps import audience_table
-from sorlens.sources.tables import AUDIENCE, AUDIENCE_SECOND_HALF, DECISIONS, RAW_ROWS, read_platform_inputs, read_table
+from sorlens.sources.tables import (
+    AUDIENCE, AUDIENCE_SECOND_HALF, DECISIONS, RAW_ROWS, available_inputs, empty_table, read_platform_inputs, read_table,
+)
 
 
 def category_share_deviation(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +134,21 @@ FROM c JOIN a ON c.platform_name = a.platform_name AND c.month = a.month
 """
 
 
+MONTHLY_COUNTS_SCHEMA = "platform string, month date, row_count bigint"
+
+
+def monthly_counts_of_inputs(spark: SparkSession, inputs: Mapping[str, str], out: str) -> DataFrame:
+    """Rows per platform and month over those of the inputs ``{platform: path}`` that exist, also written to ``out`` as a headed CSV.
+
+    A missing input gives a warning. If all are missing, nothing is written and the result is empty.
+    """
+    found = available_inputs(spark, inputs)
+    if not found:
+        return empty_table(spark, MONTHLY_COUNTS_SCHEMA)
+    counts = shares.monthly_row_counts(read_platform_inputs(spark, found)).orderBy("platform", "month")
+    return sinks.read_result_csv(spark, sinks.write_result_csv(counts, out), MONTHLY_COUNTS_SCHEMA)
+
+
 def platform_comparison_report(spark: SparkSession, inputs: Mapping[str, str], audience: DataFrame) -> DataFrame:
     """Compare platforms given as one statement table each, ``{platform: path}``, in one report."""
     rows = prepare.filter_api_version(read_platform_inputs(spark, inputs))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sorlens import defaults
+from sorlens.operators import daysketch
 from sorlens.operators import narrowing as N
 from sorlens.operators.lookup import bounded_broadcast
 from sorlens.session import materialize, new_run_dir
@@ -259,6 +260,44 @@ FROM dump_files f LEFT JOIN c ON f.file_path = c.dump_file GROUP BY platform_slu
 """
 
 
+SUMMARIES_SCHEMA = "platform_slug string, dump_day date, day_rows bigint, ids binary"
+
+
+def stored_summaries(spark: SparkSession, store: str) -> DataFrame:
+    """The day summaries under ``store``; none if it does not exist yet."""
+    return spark.read.schema(SUMMARIES_SCHEMA).parquet(store) if sinks.path_exists(spark, store) else empty_table(spark, SUMMARIES_SCHEMA)
+
+
+def add_day_summaries(spark: SparkSession, store: str, files: DataFrame, rows: DataFrame) -> None:
+    """Add the summaries of the listed files' days to ``store``; days that it holds already are left out.
+
+    Only ``rows`` are read, so pass the rows of the new days alone.
+    """
+    new = files.join(stored_summaries(spark, store).select(*daysketch.KEYS), list(daysketch.KEYS), "left_anti")
+    daysketch.summarize_days(materialize(new, "new-day-files"), rows).write.mode("append").parquet(store)
+
+
+def distinct_ids_by_dump_day(spark: SparkSession, root: str) -> DataFrame:
+    """Summarize every dump day and report each platform's rows and distinct ids by day and so far."""
+    store = new_run_dir(spark, "day_summaries")
+    add_day_summaries(spark, store, _files(spark, root), _rows(spark, root))
+    return daysketch.distinct_so_far(stored_summaries(spark, store)).orderBy("platform_slug", "dump_day")
+
+
+# Exact rows and distinct ids, which the estimates come close to.
+DISTINCT_IDS_BY_DUMP_DAY_SQL = """
+WITH d AS (SELECT DISTINCT platform_slug, dump_day FROM dump_files),
+r AS (SELECT platform_slug, dump_day, uuid FROM dump_files JOIN dump_rows ON dump_file = file_path),
+firsts AS (SELECT platform_slug, uuid, min(dump_day) AS dump_day FROM r GROUP BY ALL),
+n AS (SELECT platform_slug, dump_day, count(*) AS day_rows, count(DISTINCT uuid) AS day_ids FROM r GROUP BY ALL),
+f AS (SELECT platform_slug, dump_day, count(uuid) AS new_ids FROM firsts GROUP BY ALL)
+SELECT platform_slug, dump_day, coalesce(day_rows, 0) AS day_rows, coalesce(day_ids, 0) AS day_ids,
+       CAST(coalesce(sum(day_rows) OVER w, 0) AS BIGINT) AS total_rows, CAST(coalesce(sum(new_ids) OVER w, 0) AS BIGINT) AS total_ids
+FROM d LEFT JOIN n USING (platform_slug, dump_day) LEFT JOIN f USING (platform_slug, dump_day)
+WINDOW w AS (PARTITION BY platform_slug ORDER BY dump_day)
+"""
+
+
 def dump_folder_audit(
     spark: SparkSession, tree: str, start: dt.date = defaults.WINDOW_START, end: dt.date = defaults.WINDOW_END
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +41,29 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
-def read_platform_inputs(spark: SparkSession, inputs: Mapping[str, str]) -> DataFrame:
+def available_inputs(spark: SparkSession, inputs: Mapping[str, str]) -> dict[str, str]:
+    """The platform inputs ``{platform: path}`` that exist; each missing one gives a warning that names it."""
+    found = {platform: path for platform, path in inputs.items() if path_exists(spark, path)}
+    for platform in inputs.keys() - found.keys():
+        warnings.warn(f"missing platform input: {platform} ({inputs[platform]})", stacklevel=2)
+    return found
+
+
+def read_platform_inputs(spark: SparkSession, inputs: Mapping[str, str], on_missing: str = "error") -> DataFrame:
     """Statement tables given one per platform, ``{platform: path}``, as one table.
 
-    Every row is tagged with the name of its input. An input that does not
-    exist or has no ``api_version`` column is an error that names it.
+    Every row is tagged with the name of its input. An input without an
+    ``api_version`` column is an error that names it, and so is one that does not
+    exist. With ``on_missing="skip"`` the latter gives a warning and no rows, as
+    long as any input exists.
     """
-    missing = [f"{platform} ({path})" for platform, path in inputs.items() if not path_exists(spark, path)]
+    if on_missing not in ("error", "skip"):
+        raise ValueError(f"on_missing must be 'error' or 'skip', not {on_missing!r}")
+    found = available_inputs(spark, inputs) if on_missing == "skip" else inputs
+    missing = [f"{platform} ({path})" for platform, path in inputs.items() if not found or on_missing == "error" and not path_exists(spark, path)]
     if missing:
         raise FileNotFoundError("missing platform inputs: " + ", ".join(missing))
-    tables = {platform: spark.read.parquet(path) for platform, path in inputs.items()}
+    tables = {platform: spark.read.parquet(path) for platform, path in found.items()}
     untagged = [platform for platform, table in tables.items() if "api_version" not in table.columns]
     if untagged:
         raise ValueError("platform inputs without api_version: " + ", ".join(untagged))

@@ -11,6 +11,7 @@ from sqlcompare import assert_same_rows
 from sorlens.operators import comparison as O
 from sorlens.plans import comparison as C
 from sorlens.session import new_run_dir
+from sorlens.sources.sinks import path_exists
 from sorlens.sources.tables import read_platform_inputs, read_table
 
 CASES = [
@@ -75,3 +76,14 @@ def test_report_over_one_input_per_platform(spark, small_root):
     spark.range(1).write.parquet(untagged)
     with pytest.raises(ValueError, match="Pixtrail"):
         read_platform_inputs(spark, inputs | {"Pixtrail": untagged})
+
+
+def test_missing_inputs_are_skipped_with_a_warning(spark, tiny_root):
+    path, absent = new_run_dir(spark, "input"), new_run_dir(spark, "absent")
+    read_table(spark, tiny_root, "decisions").drop("platform_name").write.parquet(path)
+    with pytest.warns(UserWarning, match="Pixtrail"):
+        rows = read_platform_inputs(spark, {"Vidora": path, "Pixtrail": absent}, on_missing="skip")
+    assert rows.count() == spark.read.parquet(path).count() and [r[0] for r in rows.select("platform_name").distinct().collect()] == ["Vidora"]
+    with pytest.warns(UserWarning, match="Pixtrail"):
+        assert C.monthly_counts_of_inputs(spark, {"Pixtrail": absent}, absent + "-counts").count() == 0
+    assert not path_exists(spark, absent + "-counts")

@@ -147,3 +147,11 @@ def test_a_row_that_breaks_rules_is_listed_once_with_all_of_them(spark):
     ]
     counts = {r.rule: (r.failed_rows, r.failed_pct) for r in validation.rule_counts(decisions, failing).collect()}
     assert counts["repeated_id"] == (2, 50.0) and counts["outside_year"] == (1, 25.0) and len(counts) == 6
+
+
+def test_exact_screen_and_top_values_read_the_table_once(spark, small_root):
+    raw = spark.read.parquet(f"{small_root}/dump_rows.parquet")
+    columns = ["category", "automated_decision", "application_date"]
+    for job in (Q.screen_columns(raw, columns, exact=True), Q.ranked_values(raw, columns, 5)):
+        plan = job._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1
