@@ -15,10 +15,12 @@ from sorlens.functions import in_window, scope_covers
 from sorlens.operators import comparison, intensity, prepare, shares
 from sorlens.plans.analysis import COHORT_SQL, MONTHLY_INTENSITY_SQL, PLATFORM_SQL, V1_ROWS_SQL
 from sorlens.plans.analysis import AUTOMATION_RATE_SQL, OTHER_VISIBILITY_SHARE_SQL, TOP_CATEGORY_SQL
+from sorlens.plans.labels import CLUSTER_BREAKDOWN_SQL
 from sorlens.sources import sinks
 from sorlens.sources.dumps import audience_table
 from sorlens.sources.tables import (
-    AUDIENCE, AUDIENCE_SECOND_HALF, DECISIONS, RAW_ROWS, available_inputs, empty_table, read_platform_inputs, read_table,
+    AUDIENCE, AUDIENCE_SECOND_HALF, DECISIONS, RAW_ROWS, TAXONOMY, available_inputs, empty_table, read_platform_inputs,
+    read_table,
 )
 
 
@@ -134,6 +136,100 @@ FROM c JOIN a ON c.platform_name = a.platform_name AND c.month = a.month
 """
 
 
+def schema_transition_report(spark: SparkSession, root: str) -> DataFrame:
+    """How each platform's reports shifted between harmonized clusters when the second schema version came."""
+    report = comparison.schema_transition(read_table(spark, root, DECISIONS), read_table(spark, root, TAXONOMY))
+    return report.orderBy("platform_name", F.asc_nulls_last("super_cluster"))
+
+
+SCHEMA_TRANSITION_REPORT_SQL = f"""
+WITH c AS (SELECT platform_name, super_cluster, coalesce(sum(total_records) FILTER (WHERE api_version = 'v1'), 0) AS a,
+                  coalesce(sum(total_records) FILTER (WHERE api_version = 'v2'), 0) AS b
+           FROM ({CLUSTER_BREAKDOWN_SQL}) WHERE api_version IN ('v1', 'v2') GROUP BY ALL),
+t AS (SELECT *, sum(a) OVER p AS all_a, sum(b) OVER p AS all_b,
+             row_number() OVER (PARTITION BY platform_name ORDER BY a DESC, super_cluster NULLS LAST) AS ar,
+             row_number() OVER (PARTITION BY platform_name ORDER BY b DESC, super_cluster NULLS LAST) AS br
+      FROM c WINDOW p AS (PARTITION BY platform_name))
+SELECT platform_name, super_cluster, CAST(a AS BIGINT) AS v1_records, CAST(b AS BIGINT) AS v2_records, a / all_a * 100 AS v1_pct, b / all_b * 100 AS v2_pct,
+       b / all_b * 100 - a / all_a * 100 AS point_change, CASE WHEN a > 0 THEN ar END AS v1_rank, CASE WHEN b > 0 THEN br END AS v2_rank
+FROM t WHERE all_a > 0 AND all_b > 0
+"""
+
+
+def automation_at_equal_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How automated platforms are, and would be if all moderated the same mix of categories."""
+    return comparison.automation_at_equal_mix(prepare.analysis_cohort(read_table(spark, root, DECISIONS))).orderBy("platform_name")
+
+
+AUTOMATION_AT_EQUAL_CATEGORY_MIX_SQL = f"""
+WITH c AS (SELECT platform_name, category, count(*) AS n, count_if(automated_decision = 'AUTOMATED_DECISION_FULLY') AS f FROM ({COHORT_SQL}) GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY platform_name) AS share FROM c),
+w AS (SELECT category, sum(share) / (SELECT count(DISTINCT platform_name) FROM c) AS weight FROM s GROUP BY category)
+SELECT platform_name, CAST(sum(n) AS BIGINT) AS cohort_rows, sum(f) / sum(n) * 100 AS crude_pct,
+       sum(f / n * 100 * weight) / sum(weight) AS standardized_pct, sum(weight) * 100 AS covered_pct
+FROM c JOIN w USING (category) GROUP BY platform_name
+"""
+
+
+def volume_by_territorial_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Decision volumes of platforms that report once for many countries and of those that report for each."""
+    return comparison.volume_by_reach(read_table(spark, root, DECISIONS)).orderBy("platform_name")
+
+
+VOLUME_BY_TERRITORIAL_REACH_SQL = f"""
+WITH r AS (SELECT {PLATFORM_SQL} AS platform_name,
+                  list_distinct(list_filter(string_split(regexp_replace(territorial_scope, '[\\[\\]" ]', '', 'g'), ','), lambda x: x <> '')) AS countries
+           FROM decisions),
+k AS (SELECT platform_name, len(countries) AS k FROM r WHERE list_contains(countries, 'DE'))
+SELECT platform_name, count(*) AS decisions, count_if(k = 1) / count(*) * 100 AS germany_only_pct, avg(k) AS mean_countries,
+       CAST(sum(k) AS BIGINT) AS country_decisions, sum(1 / k) AS germany_share
+FROM k GROUP BY platform_name
+"""
+
+
+def response_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """What prompted decisions, and how automated and how fast the response was."""
+    rows = read_table(spark, root, RAW_ROWS).where(scope_covers() & in_window())
+    return comparison.response_by_source(rows).orderBy("platform_name", F.asc_nulls_first("source_type"))
+
+
+RESPONSE_BY_SOURCE_SQL = f"""
+WITH r AS (SELECT {PLATFORM_SQL} AS platform_name, source_type, automated_decision = 'AUTOMATED_DECISION_FULLY' AS fully,
+                  CAST(application_date AS DATE) - CAST(content_date AS DATE) AS age
+           FROM dump_rows WHERE contains(territorial_scope, 'DE') AND year(application_date) = 2025)
+SELECT platform_name, source_type, count(*) AS decisions, count(*) / sum(count(*)) OVER (PARTITION BY platform_name) * 100 AS source_pct,
+       count_if(fully) / count(*) * 100 AS automated_pct, count(*) - count(age) AS undated,
+       count_if(age = 0) / nullif(count(age), 0) * 100 AS same_day_pct,
+       CAST(quantile_disc(age, 0.5) AS INTEGER) AS median_age, CAST(quantile_disc(age, 0.95) AS INTEGER) AS p95_age
+FROM r GROUP BY platform_name, source_type
+"""
+
+
+def duplicate_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Whether leaving repeated rows in the working table changes the published shares."""
+    return comparison.duplicate_sensitivity(prepare.version_rows(read_table(spark, root, DECISIONS))).orderBy("platform_name")
+
+
+def _shares_sql(rows: str, suffix: str) -> str:
+    """Row number, automation, catch-all visibility and category shares of first-version ``rows``, in DuckDB SQL."""
+    bleed = ", ".join(f"'{label}'" for label in defaults.BOUNDARY_BLEED_LABELS)
+    return f"""
+n{suffix} AS (SELECT platform_name, count(*) AS n, count_if(contains(decision_visibility, 'DECISION_VISIBILITY_OTHER')) / nullif(count(decision_visibility), 0) * 100 AS other
+      FROM {rows} GROUP BY ALL),
+c{suffix} AS (SELECT * FROM {rows} WHERE category IS NOT NULL AND category NOT IN ({bleed})),
+a{suffix} AS (SELECT platform_name, count_if(automated_decision = 'AUTOMATED_DECISION_FULLY') / count(*) * 100 AS fully FROM c{suffix} GROUP BY ALL),
+p{suffix} AS (SELECT platform_name, category, count(*) / sum(count(*)) OVER (PARTITION BY platform_name) * 100 AS pct FROM c{suffix} GROUP BY platform_name, category)"""
+
+
+DUPLICATE_SENSITIVITY_SQL = f"""
+WITH v AS ({V1_ROWS_SQL}), d AS (SELECT DISTINCT * FROM v), {_shares_sql("v", "1")}, {_shares_sql("d", "2")},
+m AS (SELECT platform_name, max(abs(p1.pct - p2.pct)) AS change FROM p1 JOIN p2 USING (platform_name, category) GROUP BY ALL)
+SELECT platform_name, n1.n AS all_rows, n2.n AS reduced_rows, nullif(a1.fully, 0) AS automated_pct, nullif(a2.fully, 0) AS automated_pct_reduced,
+       nullif(n1.other, 0) AS other_visibility_pct, nullif(n2.other, 0) AS other_visibility_pct_reduced, change AS max_category_change
+FROM n1 JOIN n2 USING (platform_name) LEFT JOIN a1 USING (platform_name) LEFT JOIN a2 USING (platform_name) LEFT JOIN m USING (platform_name)
+"""
+
+
 MONTHLY_COUNTS_SCHEMA = "platform string, month date, row_count bigint"
 
 

@@ -20,6 +20,11 @@ CASES = [
     (C.comparison_by_decision_ground, C.COMPARISON_BY_DECISION_GROUND_SQL),
     (C.reporting_delay, C.REPORTING_DELAY_SQL),
     (C.full_year_intensity, C.FULL_YEAR_INTENSITY_SQL),
+    (C.schema_transition_report, C.SCHEMA_TRANSITION_REPORT_SQL),
+    (C.automation_at_equal_category_mix, C.AUTOMATION_AT_EQUAL_CATEGORY_MIX_SQL),
+    (C.volume_by_territorial_reach, C.VOLUME_BY_TERRITORIAL_REACH_SQL),
+    (C.response_by_source, C.RESPONSE_BY_SOURCE_SQL),
+    (C.duplicate_sensitivity, C.DUPLICATE_SENSITIVITY_SQL),
 ]
 
 
