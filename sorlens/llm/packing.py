@@ -35,8 +35,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
         encoder = word_encoder(tokenizer)
         for batch in pieces(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
-                ids = memoryview(encoder.encode(text) + end)
+            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(texts(batch, "text"))):
+                ids = memoryview(encoded + end)
                 total = len(ids) // 4
                 starts = [0, *range((total - 1) % capacity + 1, total, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):

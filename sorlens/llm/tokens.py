@@ -74,7 +74,8 @@ class WordEncoder(Remembered):
     """Encodes texts with the tokenizers library, remembering the ids of repeated words.
 
     Maps a word to the ids of the word with a space in front, as little-endian
-    32-bit integers.
+    32-bit integers. New words are encoded many at a time in one string, which
+    costs half as much for each; the bytes that each token stands for tell where words end.
     """
 
     def __init__(self, tokenizer: str, limit: int = 700_000):
@@ -82,6 +83,10 @@ class WordEncoder(Remembered):
 
         super().__init__(limit)
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        sizes = {number: len(entry) for entry, number in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {number: len(token.content.encode()) for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)
+        self.sizes[list(sizes)] = list(sizes.values())
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -89,9 +94,26 @@ class WordEncoder(Remembered):
     def compute(self, word: str) -> bytes:
         return self.ids(" " + word)
 
-    def encode(self, text: str) -> bytes:
-        first, *rest = split_before_words(text)
-        return self.ids(first) + b"".join(map(self.__getitem__, rest))
+    def learn(self, words: list[str]) -> None:
+        """Encode new words together. Words whose ends don't fall between tokens are left to be encoded alone."""
+        ids = self.ids("".join([" " + word for word in words]))
+        ends = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+        wanted = np.cumsum([1 + len(word.encode()) for word in words])
+        until = np.searchsorted(ends, wanted)
+        if len(ends) and until[-1] == len(ends) - 1 and np.array_equal(ends[until], wanted):
+            places = [0, *(4 * (until + 1)).tolist()]
+            self.update((word, ids[places[k] : places[k + 1]]) for k, word in enumerate(words))
+
+    def encode_all(self, found: list[str], at_once: int = 2_000) -> list[bytes]:
+        """Ids of each text."""
+        split = [split_before_words(text) for text in found]
+        new = [word for word in {word for _, *rest in split for word in rest} if word not in self and word not in self.aside]
+        if len(self) + len(new) > self.limit:
+            self.aside = dict(self)
+            self.clear()
+        for start in range(0, len(new), at_once):
+            self.learn(new[start : start + at_once])
+        return [self.ids(first) + b"".join(map(self.__getitem__, rest)) for first, *rest in split]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -106,7 +128,7 @@ def word_encoder(tokenizer: str) -> WordEncoder:
 
 
 def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
-    """Encode every text, append ``end_id`` and write (doc_id, ids) as ORC in ascending doc_id order.
+    """Encode every text, append ``end_id`` and write (doc_id, ids, place in its file) as ORC in ascending doc_id order.
 
     A null text counts as empty; rows without a doc_id come first. File names
     follow the order of the ids, so the files in name order hold the whole sequence.
@@ -114,29 +136,31 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder, place = word_encoder(tokenizer), 0
         for batch in pieces(batches):
-            rows = [encoder.encode(text) + end for text in texts(batch, "text")]
+            rows = [ids + end for ids in encoder.encode_all(texts(batch, "text"))]
+            places = pa.array(np.arange(place, place + len(rows)))
+            place += len(rows)
             offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
             ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(rows))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), ids)], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), ids), places], ["doc_id", "ids", "place"])
 
     (
         docs.select("doc_id", "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(encode, "doc_id long, ids array<int>")
+        .mapInArrow(encode, "doc_id long, ids array<int>, place long")
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.row.index.stride", 5_000)
         .option("orc.stripe.size", 64 << 20)
-        .option("compression", "zstd")
+        .option("compression", "lz4")  # the run-length encoding has already packed the ids
         .orc(path)
     )
 
 
 def read_token_table(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """Read a token table; with ``doc_ids``, indexes and Bloom filters skip the stripes without them."""
-    table = spark.read.schema("doc_id long, ids array<int>").orc(path)
+    table = spark.read.schema("doc_id long, ids array<int>, place long").orc(path)
     return table if doc_ids is None else table.where(F.col("doc_id").isin(list(doc_ids)))
 
 
@@ -153,15 +177,15 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
             offsets = ids.offsets.to_numpy()
             data = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)).cast("B")
             sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            arrays = [batch.column("file"), batch.column("doc_id"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["file", "doc_id", "n_tokens", "ids_crc32"])
+            arrays = [batch.column("file"), batch.column("doc_id"), batch.column("place"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["file", "doc_id", "place", "n_tokens", "ids_crc32"])
 
-    rows = read_token_table(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
-    rows = materialize(rows.mapInArrow(measure, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-positions")
+    rows = read_token_table(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "place", "ids")
+    rows = materialize(rows.mapInArrow(measure, "file string, doc_id long, place long, n_tokens long, ids_crc32 long"), "token-positions")
     # One row a file: the window over them stays small however many documents there are.
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
     files = files.select("file", (F.sum("in_file").over(Window.orderBy("file")) - F.col("in_file")).alias("before_file"))
-    in_file = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
+    in_file = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn("through", F.sum("n_tokens").over(in_file))
         .join(files, "file")

@@ -89,11 +89,22 @@ def test_token_table(spark, docs, byte_bpe):
     assert [r.doc_id for r in tokens.read_token_table(spark, path, [5]).collect()] == [5]
 
 
+def test_texts_under_one_id_follow_each_other_in_the_file(spark, byte_bpe):
+    rows = spark.createDataFrame([(7, f"text {'more ' * k}") for k in range(12)], "doc_id long, text string")
+    path = new_run_dir(spark, "ids")
+    tokens.write_token_table(rows, path, byte_bpe, 0)
+    stored = [r.ids for r in tokens.read_token_table(spark, path).coalesce(1).orderBy("place").collect()]
+    starts = {(r.start, r.n_tokens) for r in tokens.token_positions(spark, path).collect()}
+    assert starts == {(sum(map(len, stored[:k])), len(ids)) for k, ids in enumerate(stored)}
+
+
 def test_words_are_encoded_and_counted_like_whole_texts(byte_bpe):
     encoder, counter = tokens.WordEncoder(byte_bpe, limit=20), bpecount.WordCounter(byte_bpe, limit=20)
-    for text in random_texts(2_000, seed=2):
+    found = random_texts(2_000, seed=2)
+    encoded = [ids for k in range(0, len(found), 50) for ids in encoder.encode_all(found[k : k + 50], at_once=7)]
+    for text, got in zip(found, encoded):
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), repr(text)
+        assert got == np.array(ids, "<u4").tobytes(), repr(text)
         assert counter.total(text) == len(ids), repr(text)
 
 
