@@ -128,23 +128,47 @@ def minimum_covariance(vectors: DataFrame, names: list[str], floors: list[float]
     start = quartiles.select("bulk", F.array(*[F.col(name)[1] for name in names]).alias("centre"), F.array(*spread).alias("spread"))
     estimate = inverted(start, "centres")
     for _ in range(steps):
-        measured = vectors.join(estimate, "bulk").select("bulk", *names, _distance(names).alias("distance"))
-        limits = measured.groupBy("bulk").agg(F.percentile_approx("distance", share).alias("limit"))
-        near = measured.join(limits, "bulk").where("distance <= limit")
+        measured = vectors.join(bounded_broadcast(estimate), "bulk").select("bulk", *names, _distance(names).alias("distance"))
+        # One row a group, written so that it can be broadcast: joined by a shuffle, a large group would meet in one task.
+        limits = materialize(measured.groupBy("bulk").agg(F.percentile_approx("distance", share).alias("limit")), "limits")
+        near = measured.join(bounded_broadcast(limits), "bulk").where("distance <= limit")
         covariance = F.array(*[widen * F.covar_pop(a, b) for a in names for b in names])
         estimate = inverted(near.groupBy("bulk").agg(F.array(*map(F.avg, names)).alias("centre"), covariance.alias("spread")), "centres")
     return estimate
 
 
-def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30, min_rows: int = 100, chance: float = 0.9999) -> DataFrame:
+def blended(sources: DataFrame, weight: float) -> DataFrame:
+    """(lang, source, centre, inverse) from the estimates of a source, its language and all texts.
+
+    An estimate from n texts counts n / (n + ``weight``), the wider one the rest, so
+    one more text never changes much. ``sources`` has one row a source, with its
+    ``rows``, ``lang_rows`` and an array ``estimates`` of (centre, inverse).
+    """
+
+    def blend(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for own, language, estimates in zip(rows["rows"], rows["lang_rows"], rows["estimates"]):
+                size = len(estimates[0]["centre"])
+                every = [(np.array(e["centre"]), np.linalg.inv(np.reshape(e["inverse"], (size, size)))) for e in estimates]
+                centre, spread = every[2]
+                for count, (mean, covariance) in ((language, every[1]), (own, every[0])):
+                    part = count / (count + weight)
+                    centre, spread = part * mean + (1 - part) * centre, part * covariance + (1 - part) * spread
+                found.append((centre, np.linalg.inv(spread).ravel()))
+            yield pd.DataFrame({"lang": rows["lang"], "source": rows["source"], "centre": [c for c, _ in found], "inverse": [i for _, i in found]})
+
+    return sources.mapInPandas(blend, "lang string, source string, centre array<double>, inverse array<double>")
+
+
+def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30, weight: float = 100, chance: float = 0.9999) -> DataFrame:
     """Counts and verdict of every row: doc_id, the counts, base_failed and kept.
 
     base_failed: fewer than ``min_words`` words, or over ``max_repeated`` percent
     of them repeated. Of the other texts, those are rejected whose distance from
     the bulk of their language and source is beyond what ``chance`` of normal
-    texts stay within. Where a source has fewer than ``min_rows`` texts of a
-    language, the bulk is that of the whole language, and where the language has
-    fewer, that of all texts.
+    texts stay within. The fewer texts a source has, the more its bulk is that of
+    its language, and that of all texts for a small language; see :func:`blended`.
     """
     features = feature_columns()
     names = list(features)
@@ -155,19 +179,17 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated: int = 30,
 
     passed = counted.where("not base_failed")
     sources = materialize(passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("rows")), "source-sizes")
-    languages = sources.groupBy("lang").agg(F.sum("rows").alias("lang_rows"))
-    levels = [F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")]
-    bulk = F.when(F.col("rows") >= min_rows, levels[0]).when(F.col("lang_rows") >= min_rows, levels[1]).otherwise(levels[2])
-    sources = materialize(sources.join(languages, "lang").select("lang", "source", bulk.alias("bulk"), F.array(*levels).alias("levels")), "sources")
-    # A text counts towards each bulk that some source is judged by: its own, its language's and that of all texts.
-    needed = sources.select("bulk").distinct()
-    members = materialize(sources.select("lang", "source", F.explode("levels").alias("bulk")).join(needed, "bulk", "left_semi"), "members")
-
-    vectors = passed.join(members, ["lang", "source"]).select("bulk", *names)
+    levels = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
+    # A text counts towards the bulk of its source, of its language and of all texts.
+    vectors = passed.select(F.explode(levels).alias("bulk"), *names)
     estimate = minimum_covariance(vectors, names, [floor for _, floor in features.values()])
-    limits = sources.drop("levels").join(estimate, "bulk").drop("bulk")
+    ranked = sources.select("lang", "source", "rows", F.posexplode(levels).alias("level", "bulk")).join(bounded_broadcast(estimate), "bulk")
+    found = F.transform(F.array_sort(F.collect_list(F.struct("level", "centre", "inverse"))), lambda e: F.struct(e["centre"].alias("centre"), e["inverse"].alias("inverse")))
+    ranked = ranked.groupBy("lang", "source").agg(F.first("rows").alias("rows"), found.alias("estimates"))
+    languages = sources.groupBy("lang").agg(F.sum("rows").alias("lang_rows"))
+    limits = materialize(blended(ranked.join(languages, "lang"), weight), "source-limits")
     far = F.coalesce(_distance(names) > chi_square_limit(chance, len(names) // 2), F.lit(False))
-    judged = counted.join(limits, ["lang", "source"], "left").withColumn("kept", ~F.col("base_failed") & ~far)
+    judged = counted.join(bounded_broadcast(limits), ["lang", "source"], "left").withColumn("kept", ~F.col("base_failed") & ~far)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept")
 
 

@@ -8,6 +8,7 @@ linked, and linked texts form a group.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -49,29 +50,56 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
 
 
-def near_links(distinct: DataFrame, max_bits: int = 2, segments: int = 4) -> DataFrame:
+def signed(mask: int) -> int:
+    """A 64-bit mask as Spark's signed integer."""
+    return mask - (1 << BITS) if mask >> BITS - 1 else mask
+
+
+def free_masks(segments: int, max_bits: int) -> list[int]:
+    """Masks of every choice of ``max_bits`` of the segments that a fingerprint is cut into."""
+    ends = [BITS * k // segments for k in range(segments + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(ends, ends[1:])]
+    return [sum(chosen) for chosen in combinations(parts, max_bits)]
+
+
+def near_links(distinct: DataFrame, max_bits: int = 2, segments: int | None = None) -> DataFrame:
     """Links (node, other) that join all fingerprints within ``max_bits`` (1 or 2) bits of each other.
 
     ``distinct`` has one row per fingerprint: bits and node. Multi-index hashing:
-    for each segment of the fingerprint, the values within one bit of the
-    segment's own are enumerated, and each is looked up together with the other
-    segments. Two fingerprints that differ in two bits meet at the value that has
-    one of the two flipped, so no pair is missed. A looked-up value has at most
-    64 neighbours, so no table entry grows with the data, however many near
-    copies there are. Every match is linked to the entry's smallest node if their
-    complete distance holds.
+    bits that differ lie in at most ``max_bits`` segments, so for each choice of
+    that many segments there is a table keyed by all others, and near fingerprints
+    share a key in one of them. Most keys hold one fingerprint and go no further.
+    For the rest, the values within one bit are enumerated in the segments left
+    out of a shared key, and fingerprints that meet at a value are verified by their
+    complete distance to its smallest node. Two that differ in two bits meet
+    where one of these is flipped, so no link is missed, and no value has more than
+    64 neighbours, so no group grows with the data, however many near copies there are.
+
+    By default there are as many ``segments`` as it takes for keys to be longer
+    than the number of fingerprints, so that few are shared by chance.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    width = BITS // segments
-    balls = [F.array(*[F.col("bits").bitwiseXOR(F.lit(1 << b if b < 63 else -(1 << 63))) for b in range(s * width, (s + 1) * width)]) for s in range(segments)]
-    entries = distinct.select("bits", "node", F.explode(F.concat(F.array("bits"), *balls)).alias("entry"))
+    if segments is None:
+        needed = distinct.count().bit_length() + 3
+        segments = next(m for m in range(max_bits + 2, BITS + 1) if BITS * (m - max_bits) // m >= min(needed, 48))
+    tables = [
+        F.struct(F.lit(signed(free)).alias("free"), F.col("bits").bitwiseAND(F.lit(signed(~free & (1 << BITS) - 1))).alias("key"))
+        for free in free_masks(segments, max_bits)
+    ]
+    keyed = distinct.select("bits", "node", F.inline(F.array(*tables)))
+    shared = keyed.groupBy("free", "key").agg(F.count(F.lit(1)).alias("held")).where("held > 1").drop("held")
+    near = keyed.join(shared, ["free", "key"], "left_semi").groupBy("bits", "node").agg(F.bit_or("free").alias("free"))
+    single = F.array(*[F.lit(signed(1 << bit)) for bit in range(BITS)])
+    flips = F.filter(single, lambda bit: bit.bitwiseAND(F.col("free")) != 0)
+    ball = F.concat(F.array("bits"), F.transform(flips, lambda bit: bit.bitwiseXOR(F.col("bits"))))
+    entries = near.select("bits", "node", F.explode(ball).alias("entry"))
     if max_bits == 1:  # one side of a pair is then the entry itself
         entries = entries.join(distinct.select(F.col("bits").alias("entry")), "entry", "left_semi")
     first = F.min(F.struct("node", "bits")).over(Window.partitionBy("entry"))
     matched = entries.select("node", "bits", first.alias("first")).where(F.col("node") != F.col("first.node"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("first.bits"))) <= 2
-    return matched.where(near).select("node", F.col("first.node").alias("other")).distinct()
+    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("first.bits"))) <= 2
+    return matched.where(close).select("node", F.col("first.node").alias("other")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -105,7 +133,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = 2) -> D
     never name a component unless all its rows lack one (then it is null).
     """
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
+    distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     found = components(near_links(distinct.where("node is not null"), max_bits))
     named = distinct.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     # Written first, so that the join can split a fingerprint that many rows share.

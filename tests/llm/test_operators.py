@@ -127,7 +127,8 @@ def test_exchanges_empty_bins_that_best_fit_leaves():
     assert all(sum(bins.lengths[i] for i in items) == 10 - room for items, room in zip(bins.items, bins.room))
 
 
-def test_near_duplicate_groups_against_all_pairs(spark):
+@pytest.mark.parametrize("segments", [None, 7])
+def test_near_duplicate_groups_against_all_pairs(spark, segments):
     rng = random.Random(3)
     bits = [rng.getrandbits(64) for _ in range(40)]
     for _ in range(200):
@@ -140,7 +141,7 @@ def test_near_duplicate_groups_against_all_pairs(spark):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     rows = [(int(np.uint64(x).view(np.int64)), k) for k, x in enumerate(bits)]
-    found = dict(simhash.components(simhash.near_links(spark.createDataFrame(rows, "bits long, node long"))).collect())
+    found = dict(simhash.components(simhash.near_links(spark.createDataFrame(rows, "bits long, node long"), segments=segments)).collect())
     assert [found.get(k, k) for k in range(len(bits))] == group
 
 
