@@ -74,11 +74,11 @@ class WordEncoder(Remembered):
     """Encodes texts with the tokenizers library, remembering the ids of repeated words.
 
     Maps a word to the ids of the word with a space in front, as little-endian
-    32-bit integers. New words are encoded many at a time in one string, which
-    costs half as much for each; the bytes that each token stands for tell where words end.
+    32-bit integers. New words are encoded many at a time in one string; the bytes
+    that each token stands for tell where words end.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 700_000):
+    def __init__(self, tokenizer: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__(limit)
@@ -89,7 +89,7 @@ class WordEncoder(Remembered):
         self.sizes[list(sizes)] = list(sizes.values())
 
     def ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()  # finds no offsets
 
     def compute(self, word: str) -> bytes:
         return self.ids(" " + word)

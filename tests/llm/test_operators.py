@@ -12,12 +12,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sorlens.llm import bpecount, bpesql, imatch, licenses, linededup, packing, quality, simhash, tokens, toxicity
+from sorlens.llm import arrow, bpecount, bpesql, imatch, licenses, linededup, packing, quality, simhash, tokens, toxicity
 from sorlens.session import new_run_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, bits string, n_dropped string"
@@ -89,6 +90,11 @@ def test_token_table(spark, docs, byte_bpe):
     assert [r.doc_id for r in tokens.read_token_table(spark, path, [5]).collect()] == [5]
 
 
+def test_batches_are_cut_by_rows_and_bytes():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * n if n else None for n in (1, 0, 50, 3, 3, 3, 3, 3)]})
+    assert [piece.num_rows for piece in arrow.pieces([batch, batch.slice(0, 0)], rows=4, size=10)] == [2, 1, 3, 2]
+
+
 def test_texts_under_one_id_follow_each_other_in_the_file(spark, byte_bpe):
     rows = spark.createDataFrame([(7, f"text {'more ' * k}") for k in range(12)], "doc_id long, text string")
     path = new_run_dir(spark, "ids")
