@@ -1,16 +1,21 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are cut into words. The bytes of each distinct word are merged once, by a
-fold that joins the adjacent pair of lowest rank until no pair has a rank. The
-ranks are a literal inside the expression. Bytes are handled as the Latin-1
-characters of the same values, since Spark has no functions for single bytes.
+Texts are cut into words. The bytes of a word are merged by a fold that joins the
+adjacent pair of lowest rank until no pair has a rank. The ranks are a literal
+inside the expression. Spark has no functions for single bytes, so a byte is
+handled as the Latin-1 character of the same value, and a token as one character
+whose code point grows with its rank: short strings are cheaper to change than
+arrays, and characters compare as ranks do.
+
+Frequent words are merged once and kept in a second literal of bounded size; other
+words are merged where they stand. No text and no word's place is ever shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +35,49 @@ def read_ranks(ranks: str) -> dict[str, int]:
     return {base64.b64decode(piece).decode(LATIN): int(rank) for piece, rank in pairs}
 
 
-def rank_lookup(ranks: dict[str, int]) -> Callable[[Column], Column]:
-    """The rank of a piece, null if it has none, from a literal map split by hash into small ones."""
-    size = 1 << max(0, len(ranks) - 1).bit_length()
-    maps: list[dict[str, int]] = [{} for _ in range(size)]
-    for piece, rank in ranks.items():
-        maps[xxh64_intdigest(piece.encode(), 42) % size][piece] = rank
-    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-    return lambda piece: F.get(table, F.xxhash64(piece).bitwiseAND(F.lit(size - 1)).cast("int"))[piece]
+# A word never holds a letter before a space, so these can mark keys, values and the ends of entries.
+KEY, VALUE, END = "a ", "b ", "c "
+EDGE, NO_RANK = "\x01", "\U0010ffff"
+FIRST_SYMBOL = 256
+SURROGATES = range(0xD800, 0xE000)
+
+
+def symbol(rank: int) -> str:
+    """The character that stands for the token of this rank."""
+    code = FIRST_SYMBOL + rank
+    return chr(code if code < SURROGATES.start else code + len(SURROGATES))
+
+
+def symbol_ranks(symbols: Column) -> Column:
+    """Ranks of a string of symbols."""
+
+    def rank(one: Column) -> Column:
+        code = F.ascii(one)  # the code point, also beyond ASCII
+        return F.when(code < SURROGATES.start, code - FIRST_SYMBOL).otherwise(code - FIRST_SYMBOL - len(SURROGATES))
+
+    return F.when(symbols == "", F.array().cast("array<int>")).otherwise(F.transform(F.split(symbols, ""), rank))
+
+
+def literal_table(entries: Iterable[tuple[str, str]], size: int, unknown: str) -> Callable[[Column], Column]:
+    """Look up strings in a literal: ``size`` (a power of two) strings, each with the entries of one hash value."""
+    slots = [unknown] * size
+    for key, value in entries:
+        slots[xxh64_intdigest(key.encode(), 42) % size] += KEY + key + VALUE + value
+    table = F.split(F.lit(END.join(slots)), END)
+
+    def find(key: Column) -> Column:
+        slot = F.get(table, F.xxhash64(key).bitwiseAND(F.lit(size - 1)).cast("int"))
+        onward = F.call_function("substring_index", slot, F.concat(F.lit(KEY), key, F.lit(VALUE)), F.lit(-1))
+        return F.substring_index(onward, KEY, 1)
+
+    return find
+
+
+def pair_lookup(ranks: dict[str, int]) -> Callable[[Column], Column]:
+    """The symbol that two adjacent symbols merge into, ``NO_RANK`` if they don't."""
+    cuts = ((piece[:cut], piece[cut:], rank) for piece, rank in ranks.items() for cut in range(1, len(piece)))
+    pairs = ((symbol(ranks[a]) + symbol(ranks[b]), symbol(rank)) for a, b, rank in cuts if a in ranks and b in ranks)
+    return literal_table(pairs, 2 << len(ranks).bit_length(), NO_RANK)
 
 
 def using(value: Column, build: Callable[[Column], Column]) -> Column:
@@ -45,47 +85,71 @@ def using(value: Column, build: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), build)[0]
 
 
-def merge_word(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Ids of one word, by folding ranked merges over its bytes."""
-    symbols = F.split(F.decode(word.cast("binary"), LATIN), "")
+def word_merger(ranks: dict[str, int]) -> Callable[[Column], Column]:
+    """The symbols of one word, by folding ranked merges over its bytes.
+
+    The state holds the word's symbols between two edges, and what each of them
+    merges into with its right neighbour. A merge changes one place in both.
+    """
+    merged = pair_lookup(ranks)
+    single = [piece for piece in ranks if len(piece) == 1]
+    two, three = F.lit(2), F.lit(3)
+
+    def state(symbols: Column, pairs: Column) -> Column:
+        return F.struct(symbols.alias("symbols"), pairs.alias("pairs"))
+
+    def step(now: Column, _: Column) -> Column:
+        def join(best: Column) -> Column:
+            def at(place: Column) -> Column:
+                def around(symbols: Column) -> Column:
+                    sides = F.concat(merged(F.substr(symbols, place - 1, two)), merged(F.substr(symbols, place, two)))
+                    return state(symbols, F.overlay(now["pairs"], sides, place - 1, three))
+
+                return using(F.overlay(now["symbols"], best, place, two), around)
+
+            return F.when(best == NO_RANK, now).otherwise(using(F.instr(now["pairs"], best), at))
+
+        return using(F.array_min(F.split(now["pairs"], "")), join)
 
-    def pairs(s: Column) -> Column:
-        return F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s) - 1), lambda a, b: rank(F.concat(a, b)))
+    def merge(word: Column) -> Column:
+        found = F.translate(F.decode(word.cast("binary"), LATIN), "".join(single), "".join(symbol(ranks[piece]) for piece in single))
 
-    def merge(state: Column) -> Column:
-        s, r = state["s"], state["r"]  # symbols, and the rank of each with its right neighbour
+        def begin(symbols: Column) -> Column:
+            places = F.sequence(F.lit(1), F.length(symbols) - 1)
+            return state(symbols, F.array_join(F.transform(places, lambda place: merged(F.substr(symbols, place, two))), ""))
 
-        def at(p: Column) -> Column:
-            def joined(piece: Column) -> Column:
-                left = F.when(p > 1, F.array(rank(F.concat(F.get(s, p - 2), piece)))).otherwise(F.array().cast("array<int>"))
-                right = F.when(p < F.size(r), F.array(rank(F.concat(piece, F.get(s, p + 1))))).otherwise(F.array().cast("array<int>"))
-                ranks = F.concat(F.slice(r, 1, F.greatest(p - 2, F.lit(0))), left, right, F.slice(r, p + 2, F.size(r)))
-                return F.struct(F.concat(F.slice(s, 1, p - 1), F.array(piece), F.slice(s, p + 2, F.size(s))).alias("s"), ranks.alias("r"))
+        start = using(F.concat(F.lit(EDGE), found, F.lit(EDGE)), begin)
+        return F.replace(F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step)["symbols"], F.lit(EDGE), F.lit(""))
 
-            return using(F.concat(F.get(s, p - 1), F.get(s, p)), joined)
+    return merge
 
-        return using(F.array_position(r, F.array_min(r)).cast("int"), at)
 
-    start = using(symbols, lambda s: F.struct(s.alias("s"), F.when(F.size(s) > 1, pairs(s)).otherwise(F.array().cast("array<int>")).alias("r")))
-    steps = F.sequence(F.lit(1), F.octet_length(word))
-    merged = F.aggregate(steps, start, lambda state, _: F.when(F.array_min(state["r"]).isNull(), state).otherwise(merge(state)))
-    return F.transform(merged["s"], rank)
+def frequent_words(words: DataFrame, most: int, longest: int = 64) -> DataFrame:
+    """The words that occur most often in the arrays ``words``: at most ``most``, none of over ``longest`` characters."""
+    counts = words.select(F.explode("words").alias("word")).groupBy("word").count()
+    counts = materialize(counts.where((F.col("count") > 1) & (F.length("word") <= longest)), "word-counts")
+    level = F.least("count", F.lit(10_000))
+    enough, total = 10_001, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        total += row.words
+        if total > most:
+            break
+        enough = row.level
+    return counts.where(level >= enough).select("word")
 
 
-def encode(docs: DataFrame, ranks: str) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, most_kept: int = 200_000) -> DataFrame:
     """(doc_id, ids) of every row, by a rank file's text, without special tokens; null counts as empty.
 
-    Every distinct word is merged once in the whole table, then joined back to its
-    places. Rows are told apart by a number of their own, not by doc_id, which may
-    be null or repeated. It is written with the words, since it could differ if computed again.
+    The ``most_kept`` most frequent words are merged once and sent to all tasks.
+    This bounds memory only: every other word is merged in its text, with the same result.
     """
-    found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("words")), "words")
-    words = rows.select("doc_id", "row", F.posexplode_outer("words").alias("place", "word"))
-    distinct = words.select("word").where("word is not null").distinct()
-    merged = distinct.select("word", merge_word(F.col("word"), rank_lookup(read_ranks(ranks))).alias("ids"))
-    placed = words.join(merged, "word", "left").groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("words"))
-    return placed.select("doc_id", F.flatten(F.filter("words.ids", lambda ids: ids.isNotNull())).alias("ids"))
+    merge = word_merger(read_ranks(ranks))
+    words = docs.select("doc_id", F.coalesce(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("words"))
+    kept = frequent_words(words, most_kept).select("word", merge(F.col("word")).alias("symbols")).collect()
+    known = literal_table(((row.word, row.symbols) for row in kept), 2 << len(kept).bit_length(), "")
+    found = F.zip_with("words", F.transform("words", known), lambda word, symbols: F.when(symbols == "", merge(word)).otherwise(symbols))
+    return words.select("doc_id", F.array_join(found, "").alias("symbols")).select("doc_id", symbol_ranks(F.col("symbols")).alias("ids"))
 
 
 def decode(ids: Column, ranks: str) -> Column:

@@ -24,6 +24,8 @@ from sorlens.session import new_run_dir
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, bits string, n_dropped string"
 LINE = "A line of more than forty characters that many documents share"
 SIGNS = ["the", " ", "  ", "\n", "'s", "é", "漢字", " ", " ", "\x1c", "½", "12", "<|endoftext|>", "-_", "\t", "Bee"]
+# The split pattern that the rank files are made for.
+TIKTOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def random_texts(count: int, seed: int = 1) -> list[str]:
@@ -244,12 +246,16 @@ def test_fingerprints_of_a_large_group_of_near_copies(spark):
     assert rows[900].near_edited > 0.1  # words that no other text has, then the end of a near copy
 
 
-def test_byte_pairs_round_trip(spark):
+@pytest.mark.parametrize("most_kept", [0, 20, 200_000])
+def test_byte_pairs_round_trip(spark, most_kept):
     ranks = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     pairs = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines())}
-    library = tiktoken.Encoding("multi", pat_str=bpecount.PATTERN, mergeable_ranks=pairs, special_tokens={})
-    texts = dict(enumerate([None, *random_texts(300, seed=7)]))
-    coded = bpesql.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), ranks)
+    library = tiktoken.Encoding("multi", pat_str=TIKTOKEN_PATTERN, mergeable_ranks=pairs, special_tokens={})
+    rng = random.Random(3)
+    long_word = "".join(rng.choice("abcdehinorstu") for _ in range(1_500))
+    marks = ["a b c a ", "a  b", "\x01", "a \x01b \x01\x01", "\U0010ffff", "\u0101\u0102", "\n\n a b \n"]  # characters that the encoder gives a meaning
+    texts = dict(enumerate([None, long_word, *marks, *marks, *random_texts(300, seed=7)]))
+    coded = bpesql.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), ranks, most_kept)
     for row in coded.withColumn("bytes", bpesql.decode(F.col("ids"), ranks)).collect():
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text), repr(text)
