@@ -58,22 +58,24 @@ def symbol_ranks(symbols: Column) -> Column:
     return F.when(symbols == "", F.array().cast("array<int>")).otherwise(F.transform(F.split(symbols, ""), rank))
 
 
-def literal_table(entries: Iterable[tuple[str, str]], size: int, unknown: str) -> Callable[[Column], Column]:
-    """Look up strings in a literal: ``size`` (a power of two) strings, each with the entries of one hash value."""
+def literal_table(entries: Iterable[tuple[str, str]], size: int, unknown: str) -> tuple[Column, Callable[[Column, Column], Column]]:
+    """A literal of ``size`` (a power of two) strings, each with the entries of one hash value, and the lookup of a key in it.
+
+    Every mention of the literal adds a copy to the plan, so bind it with ``using`` for several lookups.
+    """
     slots = [unknown] * size
     for key, value in entries:
         slots[xxh64_intdigest(key.encode(), 42) % size] += KEY + key + VALUE + value
-    table = F.split(F.lit(END.join(slots)), END)
 
-    def find(key: Column) -> Column:
+    def find(table: Column, key: Column) -> Column:
         slot = F.get(table, F.xxhash64(key).bitwiseAND(F.lit(size - 1)).cast("int"))
         onward = F.call_function("substring_index", slot, F.concat(F.lit(KEY), key, F.lit(VALUE)), F.lit(-1))
         return F.substring_index(onward, KEY, 1)
 
-    return find
+    return F.split(F.lit(END.join(slots)), END), find
 
 
-def pair_lookup(ranks: dict[str, int]) -> Callable[[Column], Column]:
+def pair_table(ranks: dict[str, int]) -> tuple[Column, Callable[[Column, Column], Column]]:
     """The symbol that two adjacent symbols merge into, ``NO_RANK`` if they don't."""
     cuts = ((piece[:cut], piece[cut:], rank) for piece, rank in ranks.items() for cut in range(1, len(piece)))
     pairs = ((symbol(ranks[a]) + symbol(ranks[b]), symbol(rank)) for a, b, rank in cuts if a in ranks and b in ranks)
@@ -91,14 +93,14 @@ def word_merger(ranks: dict[str, int]) -> Callable[[Column], Column]:
     The state holds the word's symbols between two edges, and what each of them
     merges into with its right neighbour. A merge changes one place in both.
     """
-    merged = pair_lookup(ranks)
+    table, find = pair_table(ranks)
     single = [piece for piece in ranks if len(piece) == 1]
     two, three = F.lit(2), F.lit(3)
 
     def state(symbols: Column, pairs: Column) -> Column:
         return F.struct(symbols.alias("symbols"), pairs.alias("pairs"))
 
-    def step(now: Column, _: Column) -> Column:
+    def step(now: Column, merged: Callable[[Column], Column]) -> Column:
         def join(best: Column) -> Column:
             def at(place: Column) -> Column:
                 def around(symbols: Column) -> Column:
@@ -111,7 +113,10 @@ def word_merger(ranks: dict[str, int]) -> Callable[[Column], Column]:
 
         return using(F.array_min(F.split(now["pairs"], "")), join)
 
-    def merge(word: Column) -> Column:
+    def merge_by(pairs: Column, word: Column) -> Column:
+        def merged(two_symbols: Column) -> Column:
+            return find(pairs, two_symbols)
+
         found = F.translate(F.decode(word.cast("binary"), LATIN), "".join(single), "".join(symbol(ranks[piece]) for piece in single))
 
         def begin(symbols: Column) -> Column:
@@ -119,9 +124,10 @@ def word_merger(ranks: dict[str, int]) -> Callable[[Column], Column]:
             return state(symbols, F.array_join(F.transform(places, lambda place: merged(F.substr(symbols, place, two))), ""))
 
         start = using(F.concat(F.lit(EDGE), found, F.lit(EDGE)), begin)
-        return F.replace(F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step)["symbols"], F.lit(EDGE), F.lit(""))
+        end = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, lambda now, _: step(now, merged))
+        return F.replace(end["symbols"], F.lit(EDGE), F.lit(""))
 
-    return merge
+    return lambda word: using(table, lambda pairs: merge_by(pairs, word))
 
 
 def frequent_words(words: DataFrame, most: int, longest: int = 64) -> DataFrame:
@@ -138,7 +144,7 @@ def frequent_words(words: DataFrame, most: int, longest: int = 64) -> DataFrame:
     return counts.where(level >= enough).select("word")
 
 
-def encode(docs: DataFrame, ranks: str, most_kept: int = 200_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, most_kept: int = 100_000) -> DataFrame:
     """(doc_id, ids) of every row, by a rank file's text, without special tokens; null counts as empty.
 
     The ``most_kept`` most frequent words are merged once and sent to all tasks.
@@ -147,8 +153,8 @@ def encode(docs: DataFrame, ranks: str, most_kept: int = 200_000) -> DataFrame:
     merge = word_merger(read_ranks(ranks))
     words = docs.select("doc_id", F.coalesce(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), F.array().cast("array<string>")).alias("words"))
     kept = frequent_words(words, most_kept).select("word", merge(F.col("word")).alias("symbols")).collect()
-    known = literal_table(((row.word, row.symbols) for row in kept), 2 << len(kept).bit_length(), "")
-    found = F.zip_with("words", F.transform("words", known), lambda word, symbols: F.when(symbols == "", merge(word)).otherwise(symbols))
+    known, find = literal_table(((row.word, row.symbols) for row in kept), 1 << len(kept).bit_length(), "")
+    found = F.zip_with("words", F.transform("words", lambda word: find(known, word)), lambda word, symbols: F.when(symbols == "", merge(word)).otherwise(symbols))
     return words.select("doc_id", F.array_join(found, "").alias("symbols")).select("doc_id", symbol_ranks(F.col("symbols")).alias("ids"))
 
 

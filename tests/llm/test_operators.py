@@ -246,7 +246,7 @@ def test_fingerprints_of_a_large_group_of_near_copies(spark):
     assert rows[900].near_edited > 0.1  # words that no other text has, then the end of a near copy
 
 
-@pytest.mark.parametrize("most_kept", [0, 20, 200_000])
+@pytest.mark.parametrize("most_kept", [0, 20, 100_000])
 def test_byte_pairs_round_trip(spark, most_kept):
     ranks = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     pairs = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines())}
