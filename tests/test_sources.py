@@ -91,10 +91,12 @@ def test_publishing_adds_versions_and_a_failed_check_keeps_the_old_one(spark):
     assert sinks.current_version(spark, root) == first
     second = sinks.publish_version(spark, spark.range(7), root, write)
     assert sinks.current_version(spark, root) == second
+    assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 7
 
 
 def test_a_second_publisher_from_the_same_version_fails(spark):
     from sorlens.session import new_run_dir
+    from sorlens.sources import sinks
 
     root = new_run_dir(spark, "versions")
 
@@ -111,7 +113,7 @@ def test_a_second_publisher_from_the_same_version_fails(spark):
     assert sinks.current_version(spark, root) == first
     assert sinks.current_version(spark, root) != sinks.publish_version(spark, spark.range(9), root, write)
     assert spark.read.parquet(sinks.current_version(spark, root)).count() == 9
-    assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 7
+    assert spark.read.parquet(first).count() == 5
 
 
 def test_rewrite_never_writes_onto_its_input(spark, small_root):
